@@ -1,5 +1,6 @@
 """Comparing a Spark result with reference rows as multisets."""
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -12,6 +13,8 @@ def _norm_value(v):
         if math.isnan(v):
             return None
         return round(v, 9)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
