@@ -4,8 +4,8 @@
 ``row_number()`` over an unpartitioned window would, but with the work
 spread: a range-partitioned sort, per-partition counts and a small table of
 partition offsets.  ``running_sum`` is a two-level prefix sum: totals per
-(group, chunk), a prefix over chunks, then a window inside each chunk, so a
-group holding a third of the rows is still cut into many tasks.
+(group, range chunk), a prefix over chunks, then a window inside each chunk,
+so a group holding a third of the rows is still cut into many tasks.
 """
 
 from __future__ import annotations
@@ -43,23 +43,32 @@ def rank_rows(df: DataFrame, order: list, rank_col: str = "rank",
     ).drop("_mid", "_part", "_offset")
 
 
-def running_sum(df: DataFrame, group: list[str], chunk: Column, order: list, value: Column,
-                out: str = "running") -> DataFrame:
+def running_sum(df: DataFrame, group: list[str], order: list, value: Column,
+                out: str = "running", partitions: int | None = None) -> DataFrame:
     """Inclusive running sum of ``value`` within ``group`` in ``order``.
 
-    ``chunk`` must be non-decreasing along ``order`` within a group (for
-    example the minute of a time stamp that leads the order).  The prefix
-    over chunks runs on the per-chunk totals, a table far smaller than the
-    input; the in-chunk window only ever sees one chunk.
+    ``order`` must be a total order within a group (end it with a unique
+    key).  The rows are range-partitioned on ``group`` and ``order``, so a
+    group holding a third of all rows is cut into many ranges instead of
+    landing in one task.  Each range is a chunk: a window sums inside each
+    (group, chunk), and a prefix over the per-chunk totals (a table of at
+    most groups x partitions rows) adds what came before.  The chunked rows
+    are checkpointed so both passes see the same chunks.
     """
-    with_chunk = df.withColumn("_chunk", chunk).withColumn("_v", value)
-    totals = with_chunk.groupBy(*group, "_chunk").agg(F.sum("_v").alias("_total"))
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g) for g in group]
+    chunked = (df.withColumn("_v", value).repartitionByRange(n, *keys, *order)
+               .withColumn("_chunk", F.spark_partition_id()))
+    chunked = chunked.checkpoint(eager=True)
+    totals = chunked.groupBy(*group, "_chunk").agg(F.sum("_v").alias("_total"))
     w_chunks = Window.partitionBy(*group).orderBy("_chunk")
     before = totals.select(*group, "_chunk",
                            (F.sum("_total").over(w_chunks) - F.col("_total")).alias("_before"))
     w_in = (Window.partitionBy(*group, "_chunk").orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    inner = with_chunk.withColumn("_inner", F.sum("_v").over(w_in))
+    inner = chunked.withColumn("_inner", F.sum("_v").over(w_in))
     return (inner.join(before, [*group, "_chunk"])
             .withColumn(out, F.col("_before") + F.col("_inner"))
             .drop("_chunk", "_v", "_inner", "_before"))
