@@ -31,7 +31,7 @@ def test_matches_reference_sql(spark, sf_dir, duck, name):
 
 def test_partitioned_export_round_trip_and_pruning(spark, sf_dir, duck):
     got = index_jobs.export_index_partitioned(spark, sf_dir)
-    assert_matches_sql(got.select("term", "doc_id", "freq"), duck, reference_sql("export_index_partitioned"))
+    assert_matches_sql(got.select("term", "doc_id", "freq"), duck, reference_sql("build_index_from_files"))
     per_term = got.groupBy("term").agg(F.count_distinct("bucket").alias("n")).where("n > 1")
     assert per_term.count() == 0
     assert got.where("bucket < 0 OR bucket > 63").count() == 0
