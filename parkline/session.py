@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every parkline session should carry: adaptive execution with skew
-# splitting, UTC wall clock and no web UI.
+# splitting, UTC wall clock, no web UI and a disk-backed streaming state store.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -24,6 +24,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (seen request ids, seats per session) lives in RocksDB
+    # on the executors' disks rather than on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
