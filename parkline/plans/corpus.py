@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from parkline.operators import index as ix
 from parkline.operators import search as se
+from parkline.session import checkpoint_root
 from parkline.sources.tables import read_table
 
 
@@ -87,16 +88,26 @@ def search_all_terms(spark: SparkSession, folder: str, query: str | None = "The
     return se.search_all_terms(corpus_postings(spark, folder), query)
 
 
+def _checkpointed_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus postings written once to the shared checkpoint folder.
+
+    The batch searches read the postings several times (ordinals, bitmaps);
+    checkpointing tokenizes the corpus once and cuts the lineage.
+    """
+    checkpoint_root(spark)
+    return corpus_postings(spark, folder).checkpoint(eager=True)
+
+
 def search_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged search request answered against the corpus."""
     log = read_table(spark, folder, "request_log").select("request_id", "query")
-    return se.search_batch(corpus_postings(spark, folder), log)
+    return se.search_batch(_checkpointed_postings(spark, folder), log)
 
 
 def search_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of matching documents of every logged request."""
     log = read_table(spark, folder, "request_log").select("request_id", "query")
-    return se.search_hit_counts(corpus_postings(spark, folder), log)
+    return se.search_hit_counts(_checkpointed_postings(spark, folder), log)
 
 
 def top_queries(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
