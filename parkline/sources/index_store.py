@@ -5,10 +5,11 @@ Layout of a stored index (any folder the caller names):
 * postings: Parquet ``(term, doc_id, freq)`` partitioned by ``bucket``, a
   fixed hash of the term into 64 parts.  A lookup of one term adds the
   bucket of the literal to its filter, so only that partition's files are
-  listed and read.  Rows are range-partitioned and sorted by
-  ``(bucket, term, doc_id)`` before writing, so each task writes a
-  contiguous key range (few files per bucket) and Parquet row-group
-  statistics on ``term`` prune further inside a bucket.
+  listed and read.  Rows are rebalanced on the bucket before writing, so a
+  task writes files of one bucket only, and adaptive execution splits a
+  bucket holding a very common term over several tasks and merges small
+  ones; sorting by ``(term, doc_id)`` inside each task lets Parquet
+  row-group statistics on ``term`` prune further inside a bucket.
 * manifest: Parquet ``(path, mtime)``, the files the index reflects.
 
 Writers never overwrite a path they read from; callers give every new
@@ -36,16 +37,10 @@ def term_bucket(term, buckets: int = INDEX_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(t), F.lit(buckets)).cast("int")
 
 
-def _write_partitions(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def write_postings(postings: DataFrame, path: str, buckets: int = INDEX_BUCKETS) -> None:
     """Store ``postings`` at ``path``, replacing whatever was there."""
     rows = postings.select("term", "doc_id", "freq", term_bucket("term", buckets).alias("bucket"))
-    order = ["bucket", "term", "doc_id"]
-    (rows.repartitionByRange(_write_partitions(rows), *order).sortWithinPartitions(*order)
+    (rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", "term", "doc_id")
      .write.mode("overwrite").partitionBy("bucket").parquet(path))
 
 
