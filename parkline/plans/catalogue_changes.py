@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parkline.operators import changes as ch
-from parkline.session import run_folder
+from parkline.operators.replay import apply_admin_forms
+from parkline.session import checkpoint_root, run_folder
 from parkline.sources.tables import read_table
 
 
@@ -82,3 +83,18 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of the catalogue tables breaking a declared rule."""
     return ch.check_constraints(*[read_table(spark, folder, t)
                                   for t in ("accounts", "attractions", "sessions", "bookings")])
+
+
+def replay_admin_changes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Replay every admin form against the catalogue; write the final tables and
+    return the outcome of every form."""
+    checkpoint_root(spark)
+    out = out or run_folder(spark, "replay_admin_changes")
+    outcomes, attractions, sessions = apply_admin_forms(
+        read_table(spark, folder, "attraction_forms"), read_table(spark, folder, "session_forms"),
+        read_table(spark, folder, "attractions"), read_table(spark, folder, "sessions"),
+        read_table(spark, folder, "bookings"))
+    attractions.write.mode("overwrite").parquet(f"{out}/attractions")
+    sessions.write.mode("overwrite").parquet(f"{out}/sessions")
+    outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
+    return spark.read.parquet(f"{out}/outcomes")
