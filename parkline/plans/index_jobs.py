@@ -145,3 +145,13 @@ def refresh_index_from_listing(spark: SparkSession, folder: str) -> DataFrame:
     refresh_store(spark, f"{root}/v0", read_table(spark, folder, "file_listing"),
                   read_table(spark, folder, "file_versions"), f"{root}/v1")
     return stored_postings(spark, f"{root}/v1")
+
+
+def refreshed_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest a polling pass leaves behind: every indexed path, with the
+    listing's time for the modified ones."""
+    root = run_folder(spark, "index")
+    build_store(_corpus(spark, folder), f"{root}/v0")
+    refresh_store(spark, f"{root}/v0", read_table(spark, folder, "file_listing"),
+                  read_table(spark, folder, "file_versions"), f"{root}/v1")
+    return st.read_manifest(spark, f"{root}/v1/manifest")
