@@ -34,8 +34,14 @@ def request_summary(log: DataFrame) -> DataFrame:
 
 
 def hourly_request_stats(log: DataFrame) -> DataFrame:
-    """The summary per hour of ``ts`` (truncated), one row per hour with calls."""
-    hourly = log.groupBy(F.date_trunc("hour", "ts").alias("hour")).agg(*summary_columns())
+    """The summary per hour of ``ts`` (truncated), one row per hour with calls.
+
+    The hour is rebuilt from the wall-clock fields of ``ts``, so it stays a
+    time without zone whatever the session's time zone.
+    """
+    ts = F.col("ts")
+    hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+    hourly = log.groupBy(hour.alias("hour")).agg(*summary_columns())
     return hourly.select("hour", "total", "answered", "slow", "mean_latency_s")
 
 
