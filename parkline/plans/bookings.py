@@ -41,13 +41,13 @@ def ingest_booking_requests(spark: SparkSession, folder: str, out: str | None =
     out = out or run_folder(spark, "ingest_booking_requests")
     validated = _validated(spark, folder)
     staged = f"{out}/validated"
-    validated.write.mode("overwrite").parquet(staged)
+    validated.write.parquet(staged)
     checked = spark.read.parquet(staged)
     clean = checked.where(F.col("status") == bk.VALID).select(
         "request_id", "ts", "user_id", "session_id", F.col("seats_value").alias("seats"))
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
+    clean.write.parquet(f"{out}/clean")
     (checked.where(F.col("status") != bk.VALID).select(*bk.REQUEST_COLUMNS, "status")
-     .write.mode("overwrite").parquet(f"{out}/quarantine"))
+     .write.parquet(f"{out}/quarantine"))
     return spark.read.parquet(f"{out}/clean")
 
 
@@ -55,13 +55,13 @@ def allocation(spark: SparkSession, folder: str, out: str | None = None) -> str:
     """Run the whole allocation; returns the folder holding ``decisions``,
     ``new_bookings`` and ``sessions`` (with updated ``available_spots``)."""
     out = out or run_folder(spark, "allocate_bookings")
-    bk.decide(_validated(spark, folder)).write.mode("overwrite").parquet(f"{out}/decisions")
+    bk.decide(_validated(spark, folder)).write.parquet(f"{out}/decisions")
     decisions = spark.read.parquet(f"{out}/decisions")
     bookings = read_table(spark, folder, "bookings")
     id_base = F.coalesce(bookings.agg(F.max("id")).scalar(), F.lit(0))
-    bk.new_bookings(decisions, id_base).write.mode("overwrite").parquet(f"{out}/new_bookings")
+    bk.new_bookings(decisions, id_base).write.parquet(f"{out}/new_bookings")
     sessions = read_table(spark, folder, "sessions")
-    bk.updated_sessions(sessions, decisions).write.mode("overwrite").parquet(f"{out}/sessions")
+    bk.updated_sessions(sessions, decisions).write.parquet(f"{out}/sessions")
     return out
 
 

@@ -19,8 +19,8 @@ from parkline.sources.tables import read_table
 def _store(spark: SparkSession, job: str, outcomes: DataFrame, table: DataFrame,
            table_name: str) -> tuple[DataFrame, DataFrame]:
     out = run_folder(spark, job)
-    outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
-    table.write.mode("overwrite").parquet(f"{out}/{table_name}")
+    outcomes.write.parquet(f"{out}/outcomes")
+    table.write.parquet(f"{out}/{table_name}")
     return spark.read.parquet(f"{out}/outcomes"), spark.read.parquet(f"{out}/{table_name}")
 
 
@@ -94,7 +94,7 @@ def replay_admin_changes(spark: SparkSession, folder: str, out: str | None = Non
         read_table(spark, folder, "attraction_forms"), read_table(spark, folder, "session_forms"),
         read_table(spark, folder, "attractions"), read_table(spark, folder, "sessions"),
         read_table(spark, folder, "bookings"))
-    attractions.write.mode("overwrite").parquet(f"{out}/attractions")
-    sessions.write.mode("overwrite").parquet(f"{out}/sessions")
-    outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
+    attractions.write.parquet(f"{out}/attractions")
+    sessions.write.parquet(f"{out}/sessions")
+    outcomes.write.parquet(f"{out}/outcomes")
     return spark.read.parquet(f"{out}/outcomes")

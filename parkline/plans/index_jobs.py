@@ -42,7 +42,8 @@ def build_index_from_files(spark: SparkSession, folder: str, out: str | None = N
 def clear_index(spark: SparkSession, folder: str) -> DataFrame:
     """Build the stored index, then empty it; the manifest stays."""
     out = build_store(_corpus(spark, folder), run_folder(spark, "index"))
-    st.clear_postings(spark, f"{out}/postings")
+    # This run made the stored index just now, so it may replace it.
+    st.write_postings(st.empty_postings(spark), f"{out}/postings", mode="overwrite")
     return stored_postings(spark, out)
 
 

@@ -12,8 +12,8 @@ Layout of a stored index (any folder the caller names):
   row-group statistics on ``term`` prune further inside a bucket.
 * manifest: Parquet ``(path, mtime)``, the files the index reflects.
 
-Writers never overwrite a path they read from; callers give every new
-version its own folder.
+Writers never replace existing data unless told to, and never write a path
+they read from; callers give every new version its own folder.
 """
 
 from __future__ import annotations
@@ -37,11 +37,16 @@ def term_bucket(term, buckets: int = INDEX_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(t), F.lit(buckets)).cast("int")
 
 
-def write_postings(postings: DataFrame, path: str, buckets: int = INDEX_BUCKETS) -> None:
-    """Store ``postings`` at ``path``, replacing whatever was there."""
+def write_postings(postings: DataFrame, path: str, buckets: int = INDEX_BUCKETS,
+                   mode: str = "errorifexists") -> None:
+    """Store ``postings`` at the new folder ``path``.
+
+    Existing data is never replaced unless the caller, owning the folder,
+    passes ``mode="overwrite"``.
+    """
     rows = postings.select("term", "doc_id", "freq", term_bucket("term", buckets).alias("bucket"))
     (rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", "term", "doc_id")
-     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+     .write.mode(mode).partitionBy("bucket").parquet(path))
 
 
 def read_postings(spark: SparkSession, path: str) -> DataFrame:
@@ -57,13 +62,13 @@ def lookup_term(spark: SparkSession, path: str, term: str, buckets: int = INDEX_
             .select("doc_id", "freq"))
 
 
-def clear_postings(spark: SparkSession, path: str) -> None:
-    """Overwrite the stored postings at ``path`` with an empty index."""
-    write_postings(spark.createDataFrame([], POSTINGS_SCHEMA), path)
+def empty_postings(spark: SparkSession) -> DataFrame:
+    """A posting table without rows."""
+    return spark.createDataFrame([], POSTINGS_SCHEMA)
 
 
 def write_manifest(manifest: DataFrame, path: str) -> None:
-    manifest.select("path", "mtime").write.mode("overwrite").parquet(path)
+    manifest.select("path", "mtime").write.parquet(path)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -86,9 +91,12 @@ def json_lines(postings: DataFrame) -> DataFrame:
     return lists.select("term", F.to_json(F.create_map(F.col("term"), entries)).alias("line"))
 
 
-def save_json(postings: DataFrame, path: str) -> None:
-    """Write the index as JSON lines, one object per term, replacing an earlier export."""
-    json_lines(postings).select("line").write.mode("overwrite").text(path)
+def save_json(postings: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the index as JSON lines, one object per term, to the folder ``path``.
+
+    An earlier export there is replaced only with ``mode="overwrite"``.
+    """
+    json_lines(postings).select("line").write.mode(mode).text(path)
 
 
 def load_json(spark: SparkSession, path: str, form: str = "lines") -> DataFrame:
@@ -120,4 +128,4 @@ def dump_lines(postings: DataFrame) -> DataFrame:
 
 def write_dump(postings: DataFrame, path: str) -> None:
     """Write the readable dump as text, lines in term order across the part files."""
-    dump_lines(postings).orderBy("term").select("line").write.mode("overwrite").text(path)
+    dump_lines(postings).orderBy("term").select("line").write.text(path)

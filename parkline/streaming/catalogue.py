@@ -3,23 +3,21 @@
 Attraction and session forms arrive as two file streams, unioned into one
 stream of a common shape.  Each micro-batch is replayed with
 :func:`parkline.operators.replay.apply_admin_forms` against the tables the
-previous batch wrote, and writes its own versions of the tables and its
-outcomes to a folder named by the batch id.  A replayed batch rewrites the
-same folder from the same input, so a restart neither loses nor repeats a
-change.
+previous batch committed, and writes its own versions of the tables and
+its outcomes to a fresh folder committed to an append-only log
+(:mod:`parkline.streaming.commits`).  A replayed batch writes the same rows
+to a new folder, so a restart neither loses nor repeats a change.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from parkline.operators.replay import apply_admin_forms
+from parkline.streaming import commits
 from parkline.streaming.sources import run_available
 
-COMMITS = T.StructType([T.StructField("batch_id", T.LongType())])
 ATTRACTION_FIELDS = ["name", "description", "availability", "max_seats"]
 SESSION_FIELDS = ["attraction_ref", "start_time", "duration", "available_spots"]
 
@@ -49,15 +47,9 @@ def split_forms(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return a, s
 
 
-def _batch_folder(root: str, batch_id: int) -> str:
-    return f"{root}/batches/b{batch_id:09d}"
-
-
-def _tables(spark: SparkSession, root: str, batch_id: int, start: dict[str, DataFrame]
-            ) -> tuple[DataFrame, DataFrame]:
-    if batch_id == 0:
+def _tables(spark: SparkSession, prev: str | None, start: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    if prev is None:
         return start["attractions"], start["sessions"]
-    prev = _batch_folder(root, batch_id - 1)
     return spark.read.parquet(f"{prev}/attractions"), spark.read.parquet(f"{prev}/sessions")
 
 
@@ -69,30 +61,25 @@ def catalogue_query(spark: SparkSession, forms: DataFrame, root: str, start: dic
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         attraction_forms, session_forms = split_forms(batch)
-        attractions, sessions = _tables(spark, root, batch_id, start)
+        prev = commits.folder_of(spark, root, batch_id - 1) if batch_id > 0 else None
+        attractions, sessions = _tables(spark, prev, start)
         outcomes, new_a, new_s = apply_admin_forms(attraction_forms, session_forms, attractions, sessions,
                                                    start["bookings"])
-        out = _batch_folder(root, batch_id)
-        new_a.write.mode("overwrite").parquet(f"{out}/attractions")
-        new_s.write.mode("overwrite").parquet(f"{out}/sessions")
-        outcomes.write.mode("overwrite").parquet(f"{root}/outcomes/batch_id={batch_id}")
-        spark.createDataFrame([(batch_id,)], COMMITS).write.mode("append").parquet(f"{root}/commits")
+        out = commits.attempt_folder(root, batch_id)
+        new_a.write.parquet(f"{out}/attractions")
+        new_s.write.parquet(f"{out}/sessions")
+        outcomes.write.parquet(f"{out}/outcomes")
+        commits.commit(spark, root, batch_id, out)
 
     return forms.writeStream.foreachBatch(apply)
 
 
 def current_tables(spark: SparkSession, root: str, start: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """The attractions and sessions after the last committed batch."""
-    try:
-        last = spark.read.schema(COMMITS).parquet(f"{root}/commits").agg(F.max("batch_id")).first()[0]
-    except AnalysisException:
-        last = None
-    if last is None:
-        return start["attractions"], start["sessions"]
-    return _tables(spark, root, last + 1, start)
+    return _tables(spark, commits.last_folder(spark, root), start)
 
 
 def run_catalogue(spark: SparkSession, forms: DataFrame, root: str, start: dict[str, DataFrame]) -> DataFrame:
     """Replay everything available now; return the outcomes of every form so far."""
     run_available(catalogue_query(spark, forms, root, start), f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/outcomes")
+    return spark.read.parquet(*[f"{f}/outcomes" for f in commits.committed(spark, root).values()])

@@ -12,31 +12,26 @@ the stream has decided so far and writes a complete index next to it:
 
 The index is the starting index with the streamed keys (merge) or streamed
 documents (replace) swapped in.  Batch ``n`` reads the tables of batch
-``n - 1`` and writes its own folder, never a path it reads, so replaying a
-batch after a failure rewrites the same folder with the same rows.
+``n - 1`` and writes a fresh folder of its own, never a path it reads, and
+commits it to an append-only log (:mod:`parkline.streaming.commits`), so a
+batch replayed after a failure writes the same rows again elsewhere and
+nothing is overwritten.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parkline.functions.text import CORPUS_ROOT, document_id, normalize_word, words
 from parkline.sources import index_store as st
+from parkline.streaming import commits
 from parkline.streaming.sources import run_available
 
 STREAMED_MERGE = T.StructType([T.StructField("term", T.StringType()), T.StructField("doc_id", T.LongType()),
                                T.StructField("version", T.LongType()), T.StructField("freq", T.LongType())])
 STREAMED_DOCS = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("version", T.LongType())])
-COMMITS = T.StructType([T.StructField("batch_id", T.LongType())])
-
-
-def _batch_folder(root: str, batch_id: int) -> str:
-    return f"{root}/batches/b{batch_id:09d}"
-
-
 def _versioned_counts(docs: DataFrame) -> DataFrame:
     """``(term, doc_id, version, freq)`` of ``(doc_id, version, text)`` rows."""
     ws = docs.select("doc_id", "version", F.explode(words("text")).alias("w"))
@@ -51,9 +46,10 @@ def _highest(df: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame
 
 
 def _previous(spark: SparkSession, root: str, batch_id: int, name: str, schema: T.StructType) -> DataFrame:
-    if batch_id == 0:
+    prev = commits.folder_of(spark, root, batch_id - 1) if batch_id > 0 else None
+    if prev is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{_batch_folder(root, batch_id - 1)}/{name}")
+    return spark.read.schema(schema).parquet(f"{prev}/{name}")
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, base: str,
@@ -64,14 +60,14 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
     fresh = _highest(_versioned_counts(docs), ["term", "doc_id"], ["freq"])
     prev = _previous(spark, root, batch_id, "streamed", STREAMED_MERGE)
     streamed = _highest(prev.unionByName(fresh), ["term", "doc_id"], ["freq"])
-    out = _batch_folder(root, batch_id)
-    streamed.write.mode("overwrite").parquet(f"{out}/streamed")
+    out = commits.attempt_folder(root, batch_id)
+    streamed.write.parquet(f"{out}/streamed")
     streamed = spark.read.schema(STREAMED_MERGE).parquet(f"{out}/streamed")
     base_rows = st.read_postings(spark, f"{base}/postings").select("term", "doc_id", "freq")
     kept = base_rows.join(streamed.select("term", "doc_id"), ["term", "doc_id"], "left_anti")
     st.write_postings(kept.select("term", "doc_id", "freq").unionByName(
         streamed.select("term", "doc_id", "freq")), f"{out}/index")
-    _commit(spark, root, batch_id)
+    commits.commit(spark, root, batch_id, out)
 
 
 def replace_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, base: str,
@@ -91,28 +87,21 @@ def replace_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     new_rows = _versioned_counts(winners).select("term", "doc_id", "freq")
     rows = (prev_rows.join(winners.select("doc_id"), "doc_id", "left_anti")
             .select("term", "doc_id", "freq").unionByName(new_rows))
-    out = _batch_folder(root, batch_id)
-    docs.write.mode("overwrite").parquet(f"{out}/docs")
-    rows.write.mode("overwrite").parquet(f"{out}/streamed")
+    out = commits.attempt_folder(root, batch_id)
+    docs.write.parquet(f"{out}/docs")
+    rows.write.parquet(f"{out}/streamed")
     docs = spark.read.schema(STREAMED_DOCS).parquet(f"{out}/docs")
     rows = spark.read.schema(st.POSTINGS_SCHEMA).parquet(f"{out}/streamed")
     base_rows = st.read_postings(spark, f"{base}/postings").select("term", "doc_id", "freq")
     kept = base_rows.join(docs.select("doc_id"), "doc_id", "left_anti").select("term", "doc_id", "freq")
     st.write_postings(kept.unionByName(rows), f"{out}/index")
-    _commit(spark, root, batch_id)
-
-
-def _commit(spark: SparkSession, root: str, batch_id: int) -> None:
-    spark.createDataFrame([(batch_id,)], COMMITS).write.mode("append").parquet(f"{root}/commits")
+    commits.commit(spark, root, batch_id, out)
 
 
 def current_index(spark: SparkSession, root: str, base: str) -> DataFrame:
     """The index after the last committed batch (the starting index before any)."""
-    try:
-        last = spark.read.schema(COMMITS).parquet(f"{root}/commits").agg(F.max("batch_id")).first()[0]
-    except AnalysisException:
-        last = None
-    path = f"{base}/postings" if last is None else f"{_batch_folder(root, last)}/index"
+    last = commits.last_folder(spark, root)
+    path = f"{base}/postings" if last is None else f"{last}/index"
     return st.read_postings(spark, path).select("term", "doc_id", "freq")
 
 

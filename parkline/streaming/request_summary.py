@@ -11,20 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parkline.operators.request_log import summary_columns
+from parkline.streaming import commits
 from parkline.streaming.sources import run_available
 
 
-def summary_query(log_stream: DataFrame, out: str):
-    """A ``DataStreamWriter`` that writes the running summary to ``out`` after each batch."""
+def summary_query(spark: SparkSession, log_stream: DataFrame, out: str):
+    """A ``DataStreamWriter`` that writes the running summary below ``out`` after each batch."""
     summary = log_stream.agg(*summary_columns())
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.select("total", "answered", "mean_latency_s", "slow").write.mode("overwrite").parquet(out)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        folder = commits.attempt_folder(out, batch_id)
+        batch.select("total", "answered", "mean_latency_s", "slow").write.parquet(folder)
+        commits.commit(spark, out, batch_id, folder)
 
     return summary.writeStream.outputMode("complete").foreachBatch(write)
 
 
 def run_summary(spark: SparkSession, log_stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Process everything available now; return the written summary."""
-    run_available(summary_query(log_stream, out), checkpoint)
-    return spark.read.parquet(out)
+    """Process everything available now; return the summary of the last batch."""
+    run_available(summary_query(spark, log_stream, out), checkpoint)
+    return spark.read.parquet(commits.last_folder(spark, out))
