@@ -20,3 +20,20 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The stored table ``name`` under ``folder``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, key: str = "id",
+                    lower: int | None = None, upper: int | None = None, partitions: int = 64,
+                    properties: dict | None = None) -> DataFrame:
+    """A catalogue table read from the application database in parallel.
+
+    The read is split into ``partitions`` ranges of the integer ``key``
+    between ``lower`` and ``upper`` (rows outside still arrive, in the end
+    ranges), so each task fetches its own slice over its own connection.
+    Without bounds the table is read by one task; give them for big tables.
+    """
+    props = dict(properties or {})
+    if lower is None or upper is None:
+        return spark.read.jdbc(url, table, properties=props)
+    return spark.read.jdbc(url, table, column=key, lowerBound=lower, upperBound=upper,
+                           numPartitions=partitions, properties=props)
