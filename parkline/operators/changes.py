@@ -269,13 +269,30 @@ def _violations(df: DataFrame, table: str, rule: str, column: str, cond: Column)
                                  F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))
 
 
+def _row_rule_violations(df: DataFrame, table: str) -> DataFrame:
+    """Not-null and length violations of ``table`` from a single scan.
+
+    Every row rule becomes an element of an array that is null when the
+    rule holds; exploding the non-null elements gives one row per broken
+    rule.
+    """
+    rules = [("not_null", c, F.col(c).isNull()) for c in NOT_NULL.get(table, [])]
+    rules += [("too_long", c, F.length(c) > limit) for c, limit in MAX_LENGTH.get(table, {}).items()]
+    checks = F.array(*[F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name")))
+                       for rule, c, cond in rules])
+    broken = df.select(F.col("id").alias("row_id"),
+                       F.explode(F.filter(checks, lambda v: v.isNotNull())).alias("v"))
+    return broken.select(F.lit(table).alias("table_name"), "row_id", F.col("v.rule").alias("rule"),
+                         F.col("v.column_name").alias("column_name"))
+
+
 def check_constraints(accounts: DataFrame, attractions: DataFrame, sessions: DataFrame,
                       bookings: DataFrame) -> DataFrame:
     """``(table_name, row_id, rule, column_name)`` for every broken declared rule.
 
     Key and uniqueness counts are aggregates with partial steps; references
-    are anti-joins against the referenced keys; everything else is a filter
-    over one scan.  Rows are distinct, so a duplicated id breaking a rule
+    are anti-joins against the referenced keys; the not-null and length
+    rules of a table are checked together in one scan.  Rows are distinct, so a duplicated id breaking a rule
     reports it once.
     """
     tables = {"accounts": accounts, "attractions": attractions, "sessions": sessions, "bookings": bookings}
@@ -284,10 +301,7 @@ def check_constraints(accounts: DataFrame, attractions: DataFrame, sessions: Dat
         dup = df.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
         parts.append(dup.select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"),
                                 F.lit("duplicate_key").alias("rule"), F.lit("id").alias("column_name")))
-        for c in NOT_NULL.get(name, []):
-            parts.append(_violations(df, name, "not_null", c, F.col(c).isNull()))
-        for c, limit in MAX_LENGTH.get(name, {}).items():
-            parts.append(_violations(df, name, "too_long", c, F.length(c) > limit))
+        parts.append(_row_rule_violations(df, name))
     shared = (accounts.where(F.col("username").isNotNull()).groupBy("username")
               .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("username"))
     parts.append(accounts.join(shared, "username", "left_semi").select(
