@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parkline.functions.parse import is_blank
 from parkline.operators import catalog as cat
 from parkline.operators import index as ix
 from parkline.operators import search as se
@@ -119,3 +120,19 @@ def search_catalogue(spark: SparkSession, folder: str, query: str | None = "the"
                      page: str | None = "1") -> DataFrame:
     """The public attraction search."""
     return search_catalogue_frame(read_table(spark, folder, "attractions"), query, page)
+
+
+def attraction_search_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """For every logged search, how many attractions the public search lists.
+
+    The log's queries are answered against the attractions' own posting
+    table with the batch search; a query that is blank after stripping lists
+    every attraction.
+    """
+    attractions = read_table(spark, folder, "attractions")
+    log = read_table(spark, folder, "request_log").select("request_id", "query")
+    counts = se.search_hit_counts(catalogue_postings(attractions), log)
+    total = attractions.agg(F.count(F.lit(1))).scalar()
+    blank = log.select("request_id", is_blank("query").alias("_blank"))
+    return counts.join(blank, "request_id").select(
+        "request_id", F.when(F.col("_blank"), total).otherwise(F.col("hits")).cast("bigint").alias("attractions"))

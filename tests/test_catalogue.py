@@ -14,7 +14,7 @@ SQL_CHECKED = ["attractions_page", "sessions_page", "page_row_number", "page_cou
                "session_schedule", "format_listings", "lookup_by_key",
                "lookup_account_by_username", "session_capacity_drift", "session_occupancy",
                "user_booking_totals", "attraction_demand_daily", "rows_to_documents",
-               "search_catalogue"]
+               "search_catalogue", "attraction_search_hits"]
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)
