@@ -121,3 +121,19 @@ def reindex_versions(old: DataFrame, versions: DataFrame, mode: str = "merge",
     if mode == "replace":
         return upsert_replace(old, new, docs.select("doc_id"))
     raise ValueError(f"unknown upsert mode {mode!r}")
+
+
+def changed_postings(old: DataFrame, versions: DataFrame, root: str = CORPUS_ROOT) -> DataFrame:
+    """``(term, doc_id, path, old_freq, new_freq)``: what folding ``versions`` into
+    ``old`` in merge mode adds or overwrites.
+
+    Only keys whose count is new or different appear; unchanged counts and
+    kept old rows do not.
+    """
+    latest = latest_readable_versions(versions)
+    docs = latest.select(document_id("path", root).alias("doc_id"), "path", "text")
+    new = term_frequencies(docs.select("doc_id", "text")).join(docs.select("doc_id", "path"), "doc_id")
+    before = old.select("term", "doc_id", F.col("freq").alias("old_freq"))
+    joined = new.join(before, ["term", "doc_id"], "left")
+    return (joined.where(~F.col("old_freq").eqNullSafe(F.col("freq")))
+            .select("term", "doc_id", "path", "old_freq", F.col("freq").alias("new_freq")))

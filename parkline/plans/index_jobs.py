@@ -156,3 +156,13 @@ def refreshed_manifest(spark: SparkSession, folder: str) -> DataFrame:
     refresh_store(spark, f"{root}/v0", read_table(spark, folder, "file_listing"),
                   read_table(spark, folder, "file_versions"), f"{root}/v1")
     return st.read_manifest(spark, f"{root}/v1/manifest")
+
+
+def refresh_changed_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """What one polling pass adds to or overwrites in the stored index."""
+    manifest = _corpus(spark, folder).select("path", "mtime")
+    changes = fl.changed_files(manifest, read_table(spark, folder, "file_listing"))
+    modified = changes.where(F.col("status") == fl.MODIFIED).select("path")
+    content = read_table(spark, folder, "file_versions").join(modified, "path", "left_semi")
+    old = ix.term_frequencies(ix.corpus_documents(_corpus(spark, folder)))
+    return fl.changed_postings(old, content)
