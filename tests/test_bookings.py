@@ -90,3 +90,24 @@ def test_ingest_splits_clean_and_quarantine(spark, sf_dir):
     valid = bookings.validate_booking_requests(spark, sf_dir).where("status = 'valid'").count()
     assert clean.count() == valid < distinct
     assert dict(clean.dtypes)["seats"] == "bigint"
+
+
+def test_registered_jobs_match_sequential_loop(spark, sf_dir, duck):
+    expected, final = sequential_decisions(duck)
+    got = spark_rows(bookings.allocate_bookings(spark, sf_dir))
+    assert_same_rows(got, list(expected.values()))
+    start = dict(duck.sql("SELECT id, available_spots FROM sessions").fetchall())
+    remaining = {r[0]: r for r in spark_rows(bookings.remaining_spots(spark, sf_dir))}
+    assert set(remaining) == set(start)
+    for sid, (_sid, s0, _acc, granted, left) in remaining.items():
+        assert s0 == start[sid] and left == final[sid] and granted == start[sid] - final[sid]
+    per_session = {}
+    for _rid, sid, outcome, seats, _left in expected.values():
+        row = per_session.setdefault(sid, {"n": 0, "seats": 0})
+        row["n"] += 1
+        row[outcome] = row.get(outcome, 0) + 1
+        row["seats"] += seats
+    summary = spark_rows(bookings.booking_outcome_summary(spark, sf_dir))
+    assert_same_rows(summary, [(sid, r["n"], r.get("accepted", 0), r.get("not_enough_spots", 0),
+                                r.get("invalid_seats", 0), r.get("unknown_session", 0), r["seats"])
+                               for sid, r in per_session.items()])

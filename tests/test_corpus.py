@@ -10,7 +10,7 @@ from compare import assert_matches_sql, spark_rows
 
 SQL_CHECKED = ["term_frequencies", "tokenize_corpus", "assign_document_ids", "scan_text_files",
                "document_frequency", "top_terms", "search_term", "term_postings",
-               "search_all_terms", "build_index", "search_batch", "search_hit_counts"]
+               "search_all_terms", "build_index", "search_batch", "search_hit_counts", "top_queries"]
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)

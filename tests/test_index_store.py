@@ -123,3 +123,17 @@ def test_reading_a_real_folder(spark):
     got = dict((os.path.basename(p), t) for p, _m, t in spark_rows(src.read_text_files(spark, root)))
     assert got["1_7.txt"] == "Great ride" and got["2_3.txt"] == "bad � byte"
     assert src.list_files(spark, root).count() == 2
+
+
+def test_saved_json_lines_round_trip_exactly(spark, sf_dir):
+    lines = index_jobs.save_index_json(spark, sf_dir).collect()
+    got = []
+    for term, line in lines:
+        assert "\n" not in line
+        obj = json.loads(line)
+        assert list(obj) == [term]
+        ids = [p["docId"] for p in obj[term]]
+        assert ids == sorted(ids) and len(set(ids)) == len(ids)
+        got += [(term, p["docId"], p["freq"]) for p in obj[term]]
+    expected = ix.term_frequencies(ix.corpus_documents(spark.read.parquet(f"{sf_dir}/corpus_files.parquet")))
+    assert_same_rows(got, spark_rows(expected))
