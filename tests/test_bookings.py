@@ -111,3 +111,18 @@ def test_registered_jobs_match_sequential_loop(spark, sf_dir, duck):
     assert_same_rows(summary, [(sid, r["n"], r.get("accepted", 0), r.get("not_enough_spots", 0),
                                 r.get("invalid_seats", 0), r.get("unknown_session", 0), r["seats"])
                                for sid, r in per_session.items()])
+
+
+def test_daily_report_matches_sequential_loop(spark, sf_dir, duck):
+    expected, _ = sequential_decisions(duck)
+    day_of = dict(duck.sql("SELECT DISTINCT request_id, CAST(ts AS DATE) FROM booking_requests").fetchall())
+    days = {}
+    for rid, _sid, outcome, seats, _left in expected.values():
+        d = days.setdefault(day_of[rid], [0, 0, 0, 0, 0])
+        d[0] += 1
+        d[1] += outcome == "accepted"
+        d[2] += outcome == "not_enough_spots"
+        d[3] += outcome in ("invalid_seats", "unknown_session")
+        d[4] += seats
+    got = spark_rows(bookings.daily_booking_report(spark, sf_dir))
+    assert_same_rows(got, [(dt.datetime(day.year, day.month, day.day), *v) for day, v in days.items()])
