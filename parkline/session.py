@@ -31,6 +31,26 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_settings(total_cores: int) -> dict[str, str]:
+    """Settings for a cluster with ``total_cores`` executor cores in all.
+
+    Shuffles start with three partitions per core and adaptive execution
+    merges them up to 128 MB each, so a stage neither starves the cluster
+    nor builds partitions larger than an executor's share of memory; a
+    partition more than five times the median (and above 256 MB) is split
+    in joins.  Scans read 256 MB splits: corpus rows are whole documents,
+    and fewer, larger splits keep the per-task overhead of wide text small.
+    """
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(max(200, 3 * int(total_cores))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    }
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name: str = "parkline",
                   extra_conf: dict | None = None) -> SparkSession:
     """A local session for tests and single-machine runs."""
