@@ -22,7 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parkline.functions.text import distinct_tokens
 from parkline.operators.index import POSTINGS_SCHEMA
+from parkline.operators.search import search_all_terms
 
 INDEX_BUCKETS = 64
 STORED_SCHEMA = T.StructType(POSTINGS_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
@@ -62,6 +64,24 @@ def lookup_term(spark: SparkSession, path: str, term: str, buckets: int = INDEX_
             .select("doc_id", "freq"))
 
 
+def search_stored(spark: SparkSession, path: str, query: str | None,
+                  buckets: int = INDEX_BUCKETS) -> DataFrame:
+    """``(doc_id)`` of documents holding every token of ``query``, from the stored index.
+
+    The query's distinct tokens are computed on the driver from the query
+    text alone (it is a parameter, not data), so the scan carries literal
+    term and bucket filters: only the partitions of the query's buckets are
+    listed and read, and row-group statistics on ``term`` prune inside them.
+    """
+    tokens = spark.range(1).select(distinct_tokens(F.lit(query).cast("string")).alias("t")).first()["t"] or []
+    if not tokens:
+        return spark.createDataFrame([], "doc_id bigint")
+    stored = read_postings(spark, path)
+    wanted = stored.where(F.col("bucket").isin([term_bucket(F.lit(t), buckets) for t in tokens])
+                          & F.col("term").isin(tokens))
+    return search_all_terms(wanted.select("term", "doc_id", "freq"), query)
+
+
 def empty_postings(spark: SparkSession) -> DataFrame:
     """A posting table without rows."""
     return spark.createDataFrame([], POSTINGS_SCHEMA)

@@ -137,3 +137,17 @@ def test_saved_json_lines_round_trip_exactly(spark, sf_dir):
         got += [(term, p["docId"], p["freq"]) for p in obj[term]]
     expected = ix.term_frequencies(ix.corpus_documents(spark.read.parquet(f"{sf_dir}/corpus_files.parquet")))
     assert_same_rows(got, spark_rows(expected))
+
+
+def test_search_over_stored_index_reads_only_query_buckets(spark, sf_dir):
+    folder = tempfile.mkdtemp(prefix="store-")
+    postings = ix.term_frequencies(ix.corpus_documents(spark.read.parquet(f"{sf_dir}/corpus_files.parquet")))
+    st.write_postings(postings, f"{folder}/postings")
+    from parkline.operators import search as se
+    for query in ["The movie, is", "RIDE high-speed ride", "--", "  ", None]:
+        got = st.search_stored(spark, f"{folder}/postings", query)
+        assert sorted(spark_rows(got)) == sorted(spark_rows(se.search_all_terms(postings, query)))
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        st.search_stored(spark, f"{folder}/postings", "the movie").explain("formatted")
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ IN \(", plan.getvalue())
