@@ -59,9 +59,11 @@ def catalogue_query(spark: SparkSession, forms: DataFrame, root: str, start: dic
     ``start`` holds the starting ``attractions`` and ``sessions`` and the
     fixed ``bookings``.
     """
+    chain = commits.Chain(spark, root)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         attraction_forms, session_forms = split_forms(batch)
-        prev = commits.folder_of(spark, root, batch_id - 1) if batch_id > 0 else None
+        prev = chain.previous(batch_id)
         attractions, sessions = _tables(spark, prev, start)
         outcomes, new_a, new_s = apply_admin_forms(attraction_forms, session_forms, attractions, sessions,
                                                    start["bookings"])
@@ -69,7 +71,7 @@ def catalogue_query(spark: SparkSession, forms: DataFrame, root: str, start: dic
         new_a.write.parquet(f"{out}/attractions")
         new_s.write.parquet(f"{out}/sessions")
         outcomes.write.parquet(f"{out}/outcomes")
-        commits.commit(spark, root, batch_id, out)
+        chain.commit(batch_id, out)
 
     return forms.writeStream.foreachBatch(apply)
 

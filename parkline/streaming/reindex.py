@@ -45,39 +45,40 @@ def _highest(df: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame
     return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in ["version", *value_cols]])
 
 
-def _previous(spark: SparkSession, root: str, batch_id: int, name: str, schema: T.StructType) -> DataFrame:
-    prev = commits.folder_of(spark, root, batch_id - 1) if batch_id > 0 else None
+def _previous(spark: SparkSession, chain: commits.Chain, batch_id: int, name: str,
+              schema: T.StructType) -> DataFrame:
+    prev = chain.previous(batch_id)
     if prev is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{prev}/{name}")
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, base: str,
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, chain: commits.Chain, base: str,
                 corpus_root: str = CORPUS_ROOT) -> None:
     """Fold one batch in merge mode and write its tables and complete index."""
     docs = (batch.where(F.col("text").isNotNull()).dropDuplicates(["path", "version"])
             .select(document_id("path", corpus_root).alias("doc_id"), "version", "text"))
     fresh = _highest(_versioned_counts(docs), ["term", "doc_id"], ["freq"])
-    prev = _previous(spark, root, batch_id, "streamed", STREAMED_MERGE)
+    prev = _previous(spark, chain, batch_id, "streamed", STREAMED_MERGE)
     streamed = _highest(prev.unionByName(fresh), ["term", "doc_id"], ["freq"])
-    out = commits.attempt_folder(root, batch_id)
+    out = commits.attempt_folder(chain.root, batch_id)
     streamed.write.parquet(f"{out}/streamed")
     streamed = spark.read.schema(STREAMED_MERGE).parquet(f"{out}/streamed")
     base_rows = st.read_postings(spark, f"{base}/postings").select("term", "doc_id", "freq")
     kept = base_rows.join(streamed.select("term", "doc_id"), ["term", "doc_id"], "left_anti")
     st.write_postings(kept.select("term", "doc_id", "freq").unionByName(
         streamed.select("term", "doc_id", "freq")), f"{out}/index")
-    commits.commit(spark, root, batch_id, out)
+    chain.commit(batch_id, out)
 
 
-def replace_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, base: str,
+def replace_batch(spark: SparkSession, batch: DataFrame, batch_id: int, chain: commits.Chain, base: str,
                   corpus_root: str = CORPUS_ROOT) -> None:
     """Fold one batch in replace mode and write its tables and complete index."""
     readable = batch.where(F.col("text").isNotNull()).select(
         document_id("path", corpus_root).alias("doc_id"), "version", "text")
     latest = _highest(readable, ["doc_id"], ["text"])
-    prev_docs = _previous(spark, root, batch_id, "docs", STREAMED_DOCS)
-    prev_rows = _previous(spark, root, batch_id, "streamed", st.POSTINGS_SCHEMA)
+    prev_docs = _previous(spark, chain, batch_id, "docs", STREAMED_DOCS)
+    prev_rows = _previous(spark, chain, batch_id, "streamed", st.POSTINGS_SCHEMA)
     prior = prev_docs.select("doc_id", F.col("version").alias("_prior"))
     winners = (latest.join(prior, "doc_id", "left")
                .where(F.col("_prior").isNull() | (F.col("version") > F.col("_prior")))
@@ -87,7 +88,7 @@ def replace_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     new_rows = _versioned_counts(winners).select("term", "doc_id", "freq")
     rows = (prev_rows.join(winners.select("doc_id"), "doc_id", "left_anti")
             .select("term", "doc_id", "freq").unionByName(new_rows))
-    out = commits.attempt_folder(root, batch_id)
+    out = commits.attempt_folder(chain.root, batch_id)
     docs.write.parquet(f"{out}/docs")
     rows.write.parquet(f"{out}/streamed")
     docs = spark.read.schema(STREAMED_DOCS).parquet(f"{out}/docs")
@@ -95,7 +96,7 @@ def replace_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     base_rows = st.read_postings(spark, f"{base}/postings").select("term", "doc_id", "freq")
     kept = base_rows.join(docs.select("doc_id"), "doc_id", "left_anti").select("term", "doc_id", "freq")
     st.write_postings(kept.unionByName(rows), f"{out}/index")
-    commits.commit(spark, root, batch_id, out)
+    chain.commit(batch_id, out)
 
 
 def current_index(spark: SparkSession, root: str, base: str) -> DataFrame:
@@ -109,9 +110,10 @@ def reindex_query(spark: SparkSession, versions: DataFrame, root: str, base: str
                   corpus_root: str = CORPUS_ROOT):
     """A ``DataStreamWriter`` folding ``versions`` into the index stored at ``base``."""
     fold = {"merge": merge_batch, "replace": replace_batch}[mode]
+    chain = commits.Chain(spark, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fold(spark, batch, batch_id, root, base, corpus_root)
+        fold(spark, batch, batch_id, chain, base, corpus_root)
 
     return versions.writeStream.foreachBatch(apply)
 

@@ -45,9 +45,10 @@ def hourly_query(spark: SparkSession, log_stream: DataFrame, out: str):
     the previous batch's table and written as a new committed version.
     """
     hourly = hourly_request_stats(log_stream)
+    chain = commits.Chain(spark, out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prev = commits.folder_of(spark, out, batch_id - 1) if batch_id > 0 else None
+        prev = chain.previous(batch_id)
         changed = batch.select("hour", "total", "answered", "slow", "mean_latency_s")
         table = changed
         if prev is not None:
@@ -55,7 +56,7 @@ def hourly_query(spark: SparkSession, log_stream: DataFrame, out: str):
             table = kept.unionByName(changed)
         folder = commits.attempt_folder(out, batch_id)
         table.write.parquet(folder)
-        commits.commit(spark, out, batch_id, folder)
+        chain.commit(batch_id, folder)
 
     return hourly.writeStream.outputMode("update").foreachBatch(write)
 
