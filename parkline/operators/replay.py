@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parkline.operators import changes as ch
+from parkline.session import checkpoint_root
 
 OUTCOME_COLUMNS = ["source", "request_id", "action", "target_id", "outcome"]
 
@@ -40,6 +41,7 @@ def apply_admin_forms(attraction_forms: DataFrame, session_forms: DataFrame, att
     ``outcomes`` has one row per form: its source table, id, action, the id
     it names (null for creates) and its outcome.
     """
+    checkpoint_root(attractions.sparkSession)
     created_out, a1 = ch.insert_attractions(attraction_forms, attractions)
     edited_out, a2 = ch.update_attractions(attraction_forms, a1.checkpoint())
     a2 = a2.checkpoint()
