@@ -43,13 +43,13 @@ class Rule:
 #: Rules that every kept text meets: enough words, and not mostly repeated three-word passages.
 BASE_RULES = (
     Rule("too_short", "n_words", least=50),
-    Rule("repeated_words", "100 * n_repeat_words / n_words", most=50),
+    Rule("repeated_words", "100 * n_repeat_words / nullif(n_words, 0)", most=50),
 )
 RULES = (
-    Rule("word_length", "word_chars / n_words", least=2, most=12),
-    Rule("symbols", "n_symbols / n_words", most=0.1),
-    Rule("stop_words", "n_stop_words / n_words", least=0.05),
-    Rule("repeated_lines", "n_dup_lines / n_lines", most=0.4),
+    Rule("word_length", "word_chars / nullif(n_words, 0)", least=2, most=12),
+    Rule("symbols", "n_symbols / nullif(n_words, 0)", most=0.1),
+    Rule("stop_words", "n_stop_words / nullif(n_words, 0)", least=0.05),
+    Rule("repeated_lines", "n_dup_lines / nullif(n_lines, 0)", most=0.4),
 )
 
 
@@ -77,8 +77,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
               AND slice(_words, int(get(_order, k) % size(_order)) + 1, 3) = slice(_words, int(get(_order, k - 1) % size(_order)) + 1, 3))"""))
         .withColumn("_found", F.expr(
             "array_distinct(flatten(transform(_again, k -> array(int(get(_order, k) % size(_order)), int(get(_order, k - 1) % size(_order))))))"))
-        .select(
-            *docs.columns,
+        # A filter on the counts is applied to them, not moved below and worked out again from the text.
+        .select(*docs.columns, F.inline(F.array(F.struct(
             F.size("_words").cast("long").alias("n_words"),
             F.length(F.translate(whole, BLANKS, "")).cast("long").alias("word_chars"),
             (F.length(whole) - F.length(F.translate(whole, SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -87,7 +87,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
             F.expr("CASE WHEN _order IS NULL THEN 0L ELSE "
                    "bigint(size(array_distinct(flatten(transform(_found, i -> array(i, i + 1, i + 2)))))) END").alias("n_repeat_words"),
-        )
+        ))))
     )
 
 
