@@ -3,7 +3,7 @@
 Short windows, the anchors, are hashed only where a word's place modulo ``PERIOD`` lies in a difference
 cover: for any two places some offset below the period puts both into the cover, so two equal passages of
 ``window`` words always share an anchor. Only around anchors found again are the full windows hashed and
-compared, so that every match is extended to its exact ends. Equal hashes of 128 bits count as equal words.
+compared, so that every match is extended to its exact ends. Equal hashes of 96 bits count as equal words.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from parkline.llm.words import Words, mix, text_slices, window_hashes
 
 PERIOD = 21
 COVER = np.isin(np.arange(PERIOD), (0, 1, 4, 14, 16))
-_KEYS = ["_id", "_text_hash"]
 _SECOND_BASE = 0xA0761D6478BD642F
 
 
@@ -30,23 +29,24 @@ def _places(words: Words) -> np.ndarray:
 
 def _rows(batch: pa.RecordBatch, row: int, text: np.ndarray, place: np.ndarray, hashes: np.ndarray, more: np.ndarray) -> pa.RecordBatch:
     """A row for each window. Of windows that are equal within the slice, one goes on to be compared with
-    others; the rest are known to be repeated and get hashes of their own, so that no hash has many rows."""
+    others; the rest get hashes of their own, so that no hash has many rows. The places of all of them are
+    stored as negative numbers, since they are known to be repeated."""
     order = np.lexsort((more, hashes))
     same = (hashes[order][1:] == hashes[order][:-1]) & (more[order][1:] == more[order][:-1])
     known, spare = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
     known[order[1:][same]] = known[order[:-1][same]] = True
     spare[order[1:][same]] = True
     hashes = np.where(spare, mix(hashes + np.uint64(0x9E3779B97F4A7C15) * (np.arange(len(hashes), dtype=np.uint64) + np.uint64(row + 1))), hashes)
-    take = pa.array(text + row)
-    return pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(more.view(np.int64)), pa.array(known), *(batch.column(k).take(take) for k in _KEYS), pa.array(place.astype(np.int32))],
-                           ["hash", "more", "known", *_KEYS, "place"])
+    return pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(more.astype(np.uint32).view(np.int32)), batch.column("_id").take(pa.array(text + row)), pa.array(np.where(known, -1 - place, place).astype(np.int32))],
+                           ["hash", "more", "_id", "place"])
 
 
 def _found_again(df: DataFrame, windows: Callable, name: str) -> DataFrame:
-    """``(keys, name)``: by text, the places of the windows that occur again anywhere."""
-    rows = df.mapInArrow(windows, "hash long, more long, known boolean, _id string, _text_hash long, place int")
+    """``(_id, name)``: by text, the places of the windows that occur again anywhere."""
+    rows = df.mapInArrow(windows, "hash long, more int, _id long, place int")
     counted = rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("hash", "more")))
-    return counted.where("known OR _n > 1").groupBy(*_KEYS).agg(F.collect_list("place").alias(name))
+    place = F.when(F.col("place") < 0, -1 - F.col("place")).otherwise(F.col("place"))
+    return counted.where("place < 0 OR _n > 1").groupBy("_id").agg(F.collect_list(place).alias(name))
 
 
 def _marked(lists: pa.Array, row: int, end: int, words: Words) -> np.ndarray:
@@ -67,7 +67,9 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "do
     short, names = window - PERIOD + 1, docs.columns
     if short < 1:
         raise ValueError(f"a window has at least {PERIOD} words")
-    keyed = docs.withColumns({"_id": F.coalesce(F.col(key).cast("string"), F.lit("")), "_text_hash": F.xxhash64(text)})
+    # A whole number that tells the rows apart is the shortest name for a text.
+    whole = docs.schema[key].dataType.simpleString() in ("bigint", "int") and docs.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).isEmpty()
+    keyed = docs.withColumn("_id", F.col(key).cast("long") if whole else F.xxhash64(key, text))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,9 +111,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "do
                 yield pa.RecordBatch.from_arrays([c[row:end] for _, c in kept_columns] + [pa.array(words.counts), pa.array(words.counts - left), pa.array(texts, pa.binary()).cast(pa.string())],
                                                  [n for n, _ in kept_columns] + ["n_words", "n_removed", "kept_text"])
 
-    first = _found_again(keyed.select(*_KEYS, F.col(text).alias("_text")), anchors, "anchors")
-    # Both joins read the same shuffled texts.
-    near = keyed.join(first, _KEYS, "left").where("anchors IS NOT NULL")
-    second = _found_again(near, around, "repeated")
+    anchored = _found_again(keyed.select("_id", F.col(text).alias("_text")), anchors, "anchors")
+    # Both joins with the texts read the same shuffled rows.
+    repeated = _found_again(keyed.join(anchored, "_id", "left").where("anchors IS NOT NULL"), around, "repeated")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return keyed.join(second, _KEYS, "left").mapInArrow(remove, f"{schema}, n_words long, n_removed long, kept_text string")
+    return keyed.join(repeated, "_id", "left").mapInArrow(remove, f"{schema}, n_words long, n_removed long, kept_text string")
