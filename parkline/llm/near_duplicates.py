@@ -2,8 +2,8 @@
 
 Documents with equal shingle sets form one class. Classes are sketched, and classes whose sketches agree
 in a band meet in a bucket. Each bucket's members are first compared with its least one; only members
-that are not yet connected are then compared among themselves, in blocks, and only pairs whose sketches
-leave a link possible go on. Every link is confirmed on the full sets.
+that are not yet connected are then compared among themselves, in pairs of blocks, where sizes and sketches
+rule most pairs out. Every link is confirmed on the full sets, and no pair leaves a task but links.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from parkline.llm.storing import stored
 from parkline.llm.words import Words, mix, text_slices, window_hashes
 
 BANDS, BAND_WIDTH = 24, 4
-BLOCK = 1000
+BLOCK = 500
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,6 +72,7 @@ def _with_sets(sampled: DataFrame, words: int) -> DataFrame:
         for batch in batches:
             for row, end, data, bounds in text_slices(batch.column("text")):
                 shingles, owner = shingle_sets(data, bounds, words)
+                shingles = shingles[np.lexsort((shingles.view(np.int64), owner))]
                 cuts = np.searchsorted(owner, np.arange(end - row + 1)).astype(np.int32)
                 yield pa.record_batch([batch.column("node")[row:end], pa.ListArray.from_arrays(pa.array(cuts), pa.array(shingles.view(np.int64)))], ["node", "shingles"])
 
@@ -85,21 +86,38 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(100 * common >= share * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
-def _promising(members: pd.DataFrame, share: int) -> pd.DataFrame:
-    """Pairs of one pair of blocks, in different components, whose sizes and sketches allow a link."""
+def _links_between(members: pd.DataFrame, share: int) -> pd.DataFrame:
+    """Links that join the components of one pair of blocks, enough to connect all that links connect.
+
+    Sizes and sketches tell which pairs can be linked; these are compared on their full sets, in the first
+    bucket in which they meet.
+    """
     first, second = members[members["side"] == 0], members[members["side"] == 1]
     if not len(second):
         second = first
     marks = np.frombuffer(b"".join(second["marks"]), np.uint8).reshape(len(second), -1)
-    nodes, parts, sizes = (second[name].to_numpy() for name in ("node", "component", "n_shingles"))
-    # A linked pair's sketches agree below this by chance about once in a million times.
+    nodes, sets, bands = second["node"].to_numpy(), second["shingles"].to_list(), np.stack(second["bands"].to_list())
+    band = int(np.flatnonzero(bands[0] == members["bucket"].iloc[0])[0])
+    names, parts = np.unique(np.concatenate([second["component"], first["component"]]), return_inverse=True)
+    parts, own_parts = parts[: len(second)].copy(), parts[len(second) :].copy()
+    sizes = np.array([len(s) for s in sets])
+    # A linked pair's sketches agree in fewer places than this about once in a million times.
     least = marks.shape[1] * share / 100 - 4.8 * (marks.shape[1] * share / 100 * (1 - share / 100)) ** 0.5
     out = []
-    for node, part, size, own in zip(first["node"], first["component"], first["n_shingles"], first["marks"]):
-        fits = np.flatnonzero((parts != part) & (100 * np.minimum(sizes, size) >= share * np.maximum(sizes, size)))
-        fits = fits[(marks[fits] == np.frombuffer(own, np.uint8)).sum(axis=1) >= least]
-        out += [(min(node, other), max(node, other)) for other in nodes[fits].tolist()]
-    return pd.DataFrame(sorted(set(out)), columns=["a", "b"], dtype="int64")
+    for k, (node, own, own_marks, own_bands) in enumerate(zip(first["node"], first["shingles"], first["marks"], first["bands"])):
+        fits = np.flatnonzero((parts != own_parts[k]) & (100 * np.minimum(sizes, len(own)) >= share * np.maximum(sizes, len(own))))
+        fits = fits[(marks[fits] == np.frombuffer(own_marks, np.uint8)).sum(axis=1) >= least]
+        fits = fits[(bands[fits] == own_bands).argmax(axis=1) == band]
+        for other in fits.tolist():
+            if parts[other] != own_parts[k]:
+                at = np.minimum(np.searchsorted(own, sets[other]), len(own) - 1)
+                common = int((own[at] == sets[other]).sum())
+                if 100 * common >= share * (len(own) + sizes[other] - common):
+                    out.append((min(node, nodes[other]), max(node, nodes[other])))
+                    old, new = parts[other], own_parts[k]
+                    parts[parts == old] = new
+                    own_parts[own_parts == old] = new
+    return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, share: int = 80) -> DataFrame:
@@ -127,9 +145,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     found = connected_components(links)
     placed = met.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     torn = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    rest = placed.where("members > 2").join(torn, "bucket").join(classes.select("node", "n_shingles", "marks"), "node")
-    pairs = _block_pairs(rest).groupBy("bucket", "one", "other").applyInPandas(lambda members: _promising(members, share), "a long, b long").distinct()
-    found = connected_components(links.union(_confirmed(pairs, sets, share)))
+    rest = placed.where("members > 2").join(torn, "bucket").join(classes.select("node", "marks", "bands"), "node").join(sets, "node")
+    more = _block_pairs(rest).groupBy("bucket", "one", "other").applyInPandas(lambda members: _links_between(members, share), "a long, b long")
+    found = connected_components(links.union(more))
 
     named = classes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("least_key").alias("component_id"))
@@ -145,4 +163,4 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("node"), blocks)
     others = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda o: F.struct(
         F.least(o, block).alias("one"), F.greatest(o, block).alias("other"), (block > o).cast("int").alias("side")))
-    return members.withColumn("_pair", F.explode(others)).select("bucket", "_pair.*", "node", "component", "n_shingles", "marks")
+    return members.withColumn("_pair", F.explode(others)).select("bucket", "_pair.*", "node", "component", "shingles", "marks", "bands")

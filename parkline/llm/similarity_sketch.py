@@ -24,7 +24,7 @@ def sketch_sets(members: np.ndarray, owner: np.ndarray, sets: int, bins: int) ->
     for turn in range(2 * bins):
         if not len(members):
             break
-        thrown = mix(members + _STEP * np.uint64(turn + 1))
+        thrown = mix(members + np.uint64(int(_STEP) * (turn + 1) % 2**64))
         place = ((thrown >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64) if turn < bins else turn - bins
         np.minimum.at(flat, owner * bins + place, np.uint64(turn << 32) | (thrown & np.uint64(2**32 - 1)))
         open_sets = (out == np.uint64(2**64 - 1)).any(axis=1)
