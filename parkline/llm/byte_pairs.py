@@ -64,18 +64,25 @@ class Vocabulary:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.split = regex.compile(pattern)
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db.register("given", pa.table({"id": pa.array(self.ranks.values(), pa.int32()), "bytes": [t.hex() for t in self.ranks]}))
+        self.db.execute("CREATE TABLE vocabulary AS FROM given")
+        self.encode = DistinctEncoder(self._encode_pieces)
+        self.has_merges = False
+
+    def _add_merges(self) -> None:
+        """The merge table: every pair of tokens that together are a token. Decoding does without it."""
         merges = [(left, right, rank) for token, rank in self.ranks.items() for cut in range(1, len(token))
                   if (left := self.ranks.get(token[:cut])) is not None and (right := self.ranks.get(token[cut:])) is not None]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         table = pa.table(dict(zip(("first_id", "second_id", "merged"), map(pa.array, np.array(merges, np.int32).reshape(-1, 3).T))))
         self.db.register("given", table)
         self.db.execute("CREATE TABLE merges AS FROM given")
-        self.db.register("given", pa.table({"id": pa.array(self.ranks.values(), pa.int32()), "bytes": [t.hex() for t in self.ranks]}))
-        self.db.execute("CREATE TABLE vocabulary AS FROM given")
-        self.encode = DistinctEncoder(self._encode_pieces)
+        self.has_merges = True
 
     def _contract(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words, end to end, and how many each word has."""
+        if not self.has_merges:
+            self._add_merges()
         lengths = np.array([len(word) for word in words])
         place = np.arange(lengths.sum()) + np.repeat((np.arange(len(words)) << 32) - np.cumsum(lengths) + lengths, lengths)
         self.db.register("start", pa.table({"place": place, "id": self.bytes[np.frombuffer(b"".join(words), np.uint8)]}))

@@ -14,7 +14,7 @@ import numpy as np
 
 from parkline.llm.words import _BASE, _BLANK, _BYTE_VALUES, _INVERSE, mix, powers
 
-PIECES_KEPT = 3_000_000
+PIECES_KEPT = 1_500_000
 _ALL_VALUES = _BYTE_VALUES.copy()
 _ALL_VALUES[_BLANK] = np.random.default_rng(5).integers(1, 2**63, int(_BLANK.sum()), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _WORD = np.zeros(256, bool)

@@ -42,29 +42,30 @@ def _tokenizer_encoder(name: str) -> DistinctEncoder:
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(place, key, n_tokens, tokens)`` of every document in ascending order of ``key``, nulls first.
+    """``(place, before, key, n_tokens, tokens)`` of every document in ascending order of ``key``, nulls first.
 
-    ``tokens`` holds little-endian 32-bit ids, ``end_id`` last; ``place`` grows with the order. Documents
-    of equal key are ordered by their texts' hashes. A null text counts as empty.
+    ``tokens`` holds little-endian 32-bit ids, ``end_id`` last; ``place`` grows with the order and
+    ``before`` counts the ids in front of it in its range of keys, which one task encodes. Documents of equal key are ordered by their texts' hashes. A null text counts as empty.
     """
     docs.sparkSession.sparkContext.addFile(tokenizer)
     name = os.path.basename(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _tokenizer_encoder(name)
+        encoder, before = _tokenizer_encoder(name), 0
         for batch in batches:
             for row, end, data, bounds in text_slices(batch.column("text")):
                 ids, cuts = encoder(data, bounds)
                 ids, cuts = np.insert(ids, cuts[1:], end_id), cuts + np.arange(len(cuts))
                 packed = pa.Array.from_buffers(pa.large_binary(), end - row, [None, pa.py_buffer(cuts * 4), pa.py_buffer(ids.astype("<i4"))])
-                yield pa.record_batch([batch.column("place")[row:end], batch.column("key")[row:end], pa.array(np.diff(cuts)), packed.cast(pa.binary())],
-                                      ["place", "key", "n_tokens", "tokens"])
+                yield pa.record_batch([batch.column("place")[row:end], pa.array(before + cuts[:-1]), batch.column("key")[row:end], pa.array(np.diff(cuts)), packed.cast(pa.binary())],
+                                      ["place", "before", "key", "n_tokens", "tokens"])
+                before += int(cuts[-1])
 
     ordered = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
                .repartitionByRange(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key")
                .sortWithinPartitions("key", F.xxhash64("text")).withColumn("place", F.monotonically_increasing_id()))
     kind = docs.schema[key].dataType.simpleString()
-    return ordered.mapInArrow(encode, f"place long, key {kind}, n_tokens long, tokens binary")
+    return ordered.mapInArrow(encode, f"place long, before long, key {kind}, n_tokens long, tokens binary")
 
 
 def token_counts(tokens: DataFrame) -> DataFrame:
@@ -94,29 +95,30 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
     token_counts(tokens).coalesce(1).write.parquet(f"{path}/frequencies")
     shared = spark.sparkContext.broadcast(_frequency_table(spark, path))
 
-    def block(places: list, keys: list, lengths: list, ids: np.ndarray) -> dict:
+    def block(places: list, before: int, keys: list, lengths: list, ids: np.ndarray) -> dict:
         parts = [shared.value.encode(ids[at : at + SEGMENT]) for at in range(0, len(ids), SEGMENT)]
-        return {"place": places[0], "keys": keys, "lengths": lengths, "n_tokens": len(ids),
+        return {"place": places[0], "before": before, "keys": keys, "lengths": lengths, "n_tokens": len(ids),
                 "words": b"".join(w.astype("<u4").tobytes() for w, _ in parts), "checkpoints": np.cumsum([0, *(len(w) for w, _ in parts)])[:-1].tolist(),
                 "states": b"".join(s.astype("<u8").tobytes() for _, s in parts), "checksum": zlib.crc32(ids.astype("<i4").tobytes())}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("place", pa.int64()), ("keys", pa.list_(key_type)), ("lengths", pa.list_(pa.int64())), ("n_tokens", pa.int64()),
+        schema = pa.schema([("place", pa.int64()), ("before", pa.int64()), ("keys", pa.list_(key_type)), ("lengths", pa.list_(pa.int64())), ("n_tokens", pa.int64()),
                             ("words", pa.binary()), ("checkpoints", pa.list_(pa.int64())), ("states", pa.binary()), ("checksum", pa.int64())])
         places, keys, lengths, parts = [], [], [], []
 
         def flush() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_pylist([block(places, keys, lengths, np.concatenate(parts))], schema)
+            out = pa.RecordBatch.from_pylist([block(places, first, keys, lengths, np.concatenate(parts))], schema)
             for gathered in (places, keys, lengths, parts):
                 gathered.clear()
             return out
 
-        held = 0
+        held = first = 0
         for batch in batches:
-            for place, key, n, value in zip(batch.column("place").to_pylist(), batch.column("key").to_pylist(), batch.column("n_tokens").to_pylist(), batch.column("tokens")):
+            for place, before, key, n, value in zip(batch.column("place").to_pylist(), batch.column("before").to_pylist(), batch.column("key").to_pylist(), batch.column("n_tokens").to_pylist(), batch.column("tokens")):
                 if places and (held + n > BLOCK_TOKENS or place != places[-1] + 1):
                     yield flush()
                     held = 0
+                first = first if places else before
                 places.append(place)
                 keys.append(key)
                 lengths.append(n)
@@ -127,7 +129,7 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
 
     kind = tokens.schema["key"].dataType.simpleString()
     key_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind]
-    tokens.mapInArrow(encode, f"place long, keys array<{kind}>, lengths array<long>, n_tokens long, words binary, checkpoints array<long>, "
+    tokens.mapInArrow(encode, f"place long, before long, keys array<{kind}>, lengths array<long>, n_tokens long, words binary, checkpoints array<long>, "
                               "states binary, checksum long").write.parquet(f"{path}/blocks")
 
 
@@ -152,14 +154,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     raise ValueError(f"block {r['place']} does not match its checksum")
                 cuts = np.concatenate([[0], np.cumsum(r["lengths"].values.to_numpy())])
                 packed = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts * 4), pa.py_buffer(ids.astype("<i4"))])
-                yield pa.record_batch([pa.array([r["place"].as_py()] * (len(cuts) - 1), pa.int64()), r["keys"].values, pa.array(cuts[:-1]), pa.array(np.diff(cuts)), packed.cast(pa.binary())],
-                                      ["place", "key", "inside", "n_tokens", "tokens"])
-
-    # A place's upper bits number its file's range of keys: totals by range, then sums within each.
-    sizes = blocks.select("place", "n_tokens", F.shiftright("place", 33).alias("range"))
-    before = sizes.groupBy("range").agg(F.sum("n_tokens").alias("total"))
-    before = before.select("range", (F.sum("total").over(Window.orderBy("range")) - F.col("total")).alias("before"))
-    starts = sizes.join(before, "range").select(
-        "place", (F.col("before") + F.sum("n_tokens").over(Window.partitionBy("range").orderBy("place")) - F.col("n_tokens")).alias("start"))
-    docs = blocks.mapInArrow(decode, f"place long, key {kind}, inside long, n_tokens long, tokens binary")
-    return docs.join(starts, "place").select("key", (F.col("start") + F.col("inside")).alias("start"), "n_tokens", "tokens")
+                yield pa.record_batch([pa.array([r["place"].as_py() >> 33] * (len(cuts) - 1), pa.int64()), r["keys"].values, pa.array(r["before"].as_py() + cuts[:-1]), pa.array(np.diff(cuts)), packed.cast(pa.binary())],
+                                      ["range", "key", "inside", "n_tokens", "tokens"])
+
+    # A place's upper bits number its range of keys; there are as many ranges as the writer had partitions.
+    sizes = blocks.groupBy(F.shiftright("place", 33).alias("range")).agg(F.sum("n_tokens").alias("total"))
+    ranges = sizes.select("range", (F.sum("total").over(Window.orderBy("range")) - F.col("total")).alias("ahead"))
+    docs = blocks.mapInArrow(decode, f"range long, key {kind}, inside long, n_tokens long, tokens binary")
+    return docs.join(F.broadcast(ranges), "range").select("key", (F.col("ahead") + F.col("inside")).alias("start"), "n_tokens", "tokens")
