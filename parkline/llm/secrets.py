@@ -121,7 +121,7 @@ def find_secrets(docs: DataFrame, text: str = "text", patterns: tuple[Pattern, .
 
 
 def redact_secrets(found: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
-    """The texts of :func:`find_secrets` with ``mark`` in place of every secret; overlapping ones get one mark."""
+    """The texts of :func:`find_secrets` with ``mark`` in place of every secret; overlapping ones get one mark. Null texts stay null."""
     whole = F.col(text)
 
     def step(state: Column, s: Column) -> Column:
