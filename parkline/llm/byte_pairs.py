@@ -23,7 +23,10 @@ from parkline.llm.distinct_encoding import DistinctEncoder
 from parkline.llm.words import text_slices
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 10_000
+#: Encoded pieces of text that each worker keeps, and bytes of ids decoded at once: these bound its memory.
+PIECES_KEPT = 400_000
+DECODED_AT_ONCE = 1 << 19
 
 CONTRACT = """
 WITH RECURSIVE token(place, id) USING KEY (place) AS (
@@ -64,10 +67,10 @@ class Vocabulary:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.split = regex.compile(pattern)
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self.db.register("given", pa.table({"id": pa.array(self.ranks.values(), pa.int32()), "bytes": [t.hex() for t in self.ranks]}))
         self.db.execute("CREATE TABLE vocabulary AS FROM given")
-        self.encode = DistinctEncoder(self._encode_pieces)
+        self.encode = DistinctEncoder(self._encode_pieces, PIECES_KEPT)
         self.has_merges = False
 
     def _add_merges(self) -> None:
@@ -186,7 +189,7 @@ def decode_tokens(encoded: DataFrame, ranks: str, pattern: str = SPLIT) -> DataF
             ids = np.frombuffer(column.buffers()[2] or b"", "<i4", count=int(offsets[-1]) // 4) if len(column) else np.zeros(0, np.int32)
             row = 0
             while row < len(column):
-                end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + (1 << 21), "right")) - 1)
+                end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + DECODED_AT_ONCE, "right")) - 1)
                 cuts = offsets[row : end + 1] // 4
                 texts = vocabulary.decode(ids[cuts[0] : cuts[-1]], cuts - cuts[0])
                 yield _with(batch, slice(row, end), decoded=pa.array(texts, pa.binary()))
