@@ -21,6 +21,8 @@ from parkline.llm.words import Words, mix, text_slices, window_hashes
 PERIOD = 21
 COVER = np.isin(np.arange(PERIOD), (0, 1, 4, 14, 16))
 _SECOND_BASE = 0xA0761D6478BD642F
+#: Anchors only choose what is compared in full, so 48 bits of their hashes do: of 10^12 anchors one in 300 is chosen in vain.
+_ANCHOR_BITS = np.uint64(2**64 - 2**16)
 
 
 def _places(words: Words) -> np.ndarray:
@@ -29,24 +31,26 @@ def _places(words: Words) -> np.ndarray:
 
 def _rows(batch: pa.RecordBatch, row: int, text: np.ndarray, place: np.ndarray, hashes: np.ndarray, more: np.ndarray) -> pa.RecordBatch:
     """A row for each window. Of windows that are equal within the slice, one goes on to be compared with
-    others; the rest get hashes of their own, so that no hash has many rows. The places of all of them are
-    stored as negative numbers, since they are known to be repeated."""
+    others; the rest get hashes of their own, so that no hash has many rows. A row's ``spot`` holds 32 more
+    bits of the hash, the place, and in its last bit whether the window is already known to be repeated."""
     order = np.lexsort((more, hashes))
     same = (hashes[order][1:] == hashes[order][:-1]) & (more[order][1:] == more[order][:-1])
     known, spare = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
     known[order[1:][same]] = known[order[:-1][same]] = True
     spare[order[1:][same]] = True
     hashes = np.where(spare, mix(hashes + np.uint64(0x9E3779B97F4A7C15) * (np.arange(len(hashes), dtype=np.uint64) + np.uint64(row + 1))), hashes)
-    return pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(more.astype(np.uint32).view(np.int32)), batch.column("_id").take(pa.array(text + row)), pa.array(np.where(known, -1 - place, place).astype(np.int32))],
-                           ["hash", "more", "_id", "place"])
+    spot = (more << np.uint64(32)) | (place.astype(np.uint64) << np.uint64(1)) | known.astype(np.uint64)
+    return pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(spot.view(np.int64)), batch.column("_id").take(pa.array(text + row))], ["hash", "spot", "_id"])
 
 
 def _found_again(df: DataFrame, windows: Callable, name: str) -> DataFrame:
     """``(_id, name)``: by text, the places of the windows that occur again anywhere."""
-    rows = df.mapInArrow(windows, "hash long, more int, _id long, place int")
-    counted = rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("hash", "more")))
-    place = F.when(F.col("place") < 0, -1 - F.col("place")).otherwise(F.col("place"))
-    return counted.where("place < 0 OR _n > 1").groupBy("_id").agg(F.collect_list(place).alias(name))
+    rows = df.mapInArrow(windows, "hash long, spot long, _id long")
+    # Sorted by spot, windows that agree in all bits of their hashes are neighbours.
+    order = Window.partitionBy("hash").orderBy("spot")
+    rows = rows.withColumns({"_before": F.lag("spot").over(order), "_after": F.lead("spot").over(order)})
+    again = "spot & 1 = 1 OR shiftright(spot, 32) = shiftright(_before, 32) OR shiftright(spot, 32) = shiftright(_after, 32)"
+    return rows.where(again).groupBy("_id").agg(F.collect_list(F.expr("int(shiftright(spot & 4294967295, 1))")).alias(name))
 
 
 def _marked(lists: pa.Array, row: int, end: int, words: Words) -> np.ndarray:
@@ -69,14 +73,14 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "do
         raise ValueError(f"a window has at least {PERIOD} words")
     # A whole number that tells the rows apart is the shortest name for a text.
     whole = docs.schema[key].dataType.simpleString() in ("bigint", "int") and docs.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).isEmpty()
-    keyed = docs.withColumn("_id", F.col(key).cast("long") if whole else F.xxhash64(key, text))
+    keyed = docs.withColumn("_id", F.col(key).cast("long") if whole else F.xxhash64(key, text)).where("_id IS NOT NULL")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, bounds in text_slices(batch.column("_text")):
                 words = Words(data, bounds)
                 place, number = _places(words), np.repeat(np.arange(end - row), words.counts)
-                hashes = window_hashes(words.hashes(), short)
+                hashes = window_hashes(words.hashes(), short) & _ANCHOR_BITS
                 taken = np.flatnonzero(COVER[place[: len(hashes)] % PERIOD] & (place[: len(hashes)] + short <= words.counts[number[: len(hashes)]]) & (words.counts[number[: len(hashes)]] >= window))
                 yield _rows(batch, row, number[taken], place[taken], hashes[taken], np.zeros(len(taken), np.uint64))
 
@@ -112,7 +116,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "do
                                                  [n for n, _ in kept_columns] + ["n_words", "n_removed", "kept_text"])
 
     anchored = _found_again(keyed.select("_id", F.col(text).alias("_text")), anchors, "anchors")
-    # Both joins with the texts read the same shuffled rows.
+    # Both joins with the texts read the same shuffled rows: without the filter on _id, which is never null,
+    # Spark would add one to the first join alone and shuffle the texts twice.
     repeated = _found_again(keyed.join(anchored, "_id", "left").where("anchors IS NOT NULL"), around, "repeated")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return keyed.join(repeated, "_id", "left").mapInArrow(remove, f"{schema}, n_words long, n_removed long, kept_text string")
