@@ -77,5 +77,8 @@ def parse_page(text: str | None) -> int:
     m = _PAGE.fullmatch(text)
     if not m:
         return 1
-    value = int(m.group(1))
-    return value if value >= 1 else 1
+    if m.group(1).startswith("-"):
+        return 1
+    digits = m.group(1).lstrip("+0")
+    # No table has 10^18 pages, so longer numbers need not be read digit by digit.
+    return int(digits or "1") if len(digits) <= 18 else 10**18

@@ -78,21 +78,24 @@ def format_listings(sessions: DataFrame, attractions: DataFrame) -> DataFrame:
     """Display fields of the public listing: minute times, label, bookable flag."""
     attr = attractions.select(F.col("id").alias("attraction_id"), F.col("name").alias("attraction_name"),
                               "availability")
-    fmt = "yyyy-MM-dd HH:mm"
     return sessions.join(attr, "attraction_id").select(
         "id", "attraction_name",
-        F.date_format("start_time", fmt).alias("start_text"),
-        F.date_format("end_time", fmt).alias("end_text"),
+        minute_time("start_time").alias("start_text"),
+        minute_time("end_time").alias("end_text"),
         F.when(F.col("availability"), "Available").otherwise("Not Available").alias("label"),
         (F.col("available_spots") > 0).alias("bookable"))
 
 
+def minute_time(col: str) -> F.Column:
+    """Date, hour and minute of a time as stored, whatever the session's time zone."""
+    return F.regexp_extract(F.col(col).cast("string"), "^(.+:[0-9]{2}):", 1)
+
+
 def iso_time(col) -> F.Column:
     """ISO 8601 text of a time, with microseconds only when they are not zero."""
-    c = F.col(col) if isinstance(col, str) else col
-    micros = F.date_format(c, "SSSSSS")
-    return F.concat(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss"),
-                    F.when(micros != "000000", F.concat(F.lit("."), micros)).otherwise(""))
+    text = F.translate((F.col(col) if isinstance(col, str) else col).cast("string"), " ", "T")
+    micros = F.rpad(F.substring_index(text, ".", -1), 6, "0")
+    return F.when(text.contains("."), F.concat(F.substring_index(text, ".", 1), F.lit("."), micros)).otherwise(text)
 
 
 def records_to_json(attractions: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -30,7 +30,9 @@ def file_name(path) -> F.Column:
 
 def parent_folder(path) -> F.Column:
     """The part of a path before its last ``/`` (empty when there is none)."""
-    return F.regexp_extract(path, r"^(.*)/[^/]*\z", 1)
+    whole = F.col(path) if isinstance(path, str) else path
+    before = F.length(whole) - F.length(file_name(whole)) - 1
+    return F.when(~whole.contains("/"), "").otherwise(F.substr(whole, F.lit(1), before))
 
 
 def list_directory(files: DataFrame, folder: str, n: int = 249) -> DataFrame:

@@ -125,7 +125,7 @@ def load_json(spark: SparkSession, path: str, form: str = "lines") -> DataFrame:
     ``form="lines"`` reads one object per line, as :func:`save_json` writes.
     ``form="document"`` reads files that each hold one object from term to
     list, possibly indented over many lines, or the literal ``null`` of an
-    empty index.  A missing path raises.
+    empty index.  A missing path raises, and so does text that cannot be parsed.
     """
     if form == "lines":
         text = spark.read.text(path)
@@ -133,7 +133,10 @@ def load_json(spark: SparkSession, path: str, form: str = "lines") -> DataFrame:
         text = spark.read.text(path, wholetext=True)
     else:
         raise ValueError(f"unknown JSON form {form!r}")
-    parsed = text.select(F.from_json("value", JSON_POSTINGS).alias("m"))
+    found = F.from_json("value", JSON_POSTINGS)
+    unreadable = found.isNull() & ~F.trim("value").isin("", "null")
+    shown = F.concat(F.lit("not a JSON object from term to postings: "), F.substring("value", 1, 80))
+    parsed = text.select(F.when(unreadable, F.raise_error(shown)).otherwise(found).alias("m"))
     entries = parsed.select(F.explode("m").alias("term", "plist"))
     return entries.select("term", F.inline("plist")).select(
         "term", F.col("docId").alias("doc_id"), "freq")
