@@ -1,10 +1,12 @@
 """Stupid-backoff scores of documents under a word-pair model of the whole collection.
 
-The vocabulary is every word that makes up a given share of all words, so it has a bounded size; all other
-words count as one unknown word. A document is scored by what the other documents hold: its own
-occurrences are taken off every count. A pair seen elsewhere scores ``c(vw) / c(v)``, any other
-``BACKOFF * c(w) / n``. Pairs that make up a given share of all pairs have a table small enough to reach
-every task, which leaves no frequent key for the join of the other pairs with their counts.
+Tables hold how often each word and each pair of neighbouring words occurs; they grow with the collection,
+partitioned by the words' hashes. Every document's pairs are joined to them and summed by document. A document
+is scored by what the others hold: its own occurrences are taken off every count. A pair seen elsewhere scores
+``c(vw) / c(v)``, any other ``BACKOFF * c(w) / n``. A mark before the first word counts as a word there.
+
+Words and pairs that make up a given share of all are at most ``1 / share`` rows. They are brought to every
+task and looked up there, which leaves no frequent key for the joins.
 """
 
 from __future__ import annotations
@@ -13,132 +15,138 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parkline.llm.storing import stored
-from parkline.llm.words import Words, text_slices
+from parkline.llm.words import Words, text_slices, window_hashes
 
 BACKOFF = 0.4
 LEAST_SHARE = 1e-6
+START = np.int64(0x2545F4914F6CDD1D)
+_PLAIN = np.uint64(2**63 - 1)
+
+
+def marked_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, with ``START`` before each text's first one, and the number of its text."""
+    words = Words(data, bounds)
+    filled = np.flatnonzero(words.counts)
+    text = np.repeat(np.arange(len(words.counts)), words.counts)
+    return np.insert(words.hashes().view(np.int64), words.first[filled], START), np.insert(text, words.first[filled], filled)
 
 
-def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, counts = np.unique(keys, return_counts=True)
-    return found, counts
+def word_pairs(word: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words begin a pair, and the pairs' hashes, none of them negative."""
+    inside = np.flatnonzero(text[:-1] == text[1:])
+    return inside, (window_hashes(word.view(np.uint64), 2)[inside] & _PLAIN).view(np.int64)
 
 
 def _count_keys(texts: DataFrame, keys_of, name: str) -> DataFrame:
-    """``(key, count)`` of the keys that ``keys_of(data, bounds)`` gives for all texts."""
+    """``(key, count)`` of the keys that ``keys_of(word, text)`` gives for all texts, but for those that occur once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, bounds in text_slices(batch.column("text"), 1 << 22):
-                keys, counts = _counted(keys_of(data, bounds))
-                yield pa.record_batch([pa.array(keys.astype(np.int64)), pa.array(counts)], ["key", "count"])
+                keys, counts = np.unique(keys_of(*marked_words(data, bounds)), return_counts=True)
+                yield pa.record_batch([pa.array(keys), pa.array(counts)], ["key", "count"])
 
-    return stored(texts.select("text").mapInArrow(count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count")).where("count > 1"), name)
+    counted = texts.select("text").mapInArrow(count, "key long, count long")
+    return stored(counted.groupBy("key").agg(F.sum("count").alias("count")).where("count > 1"), name)
 
 
-def _frequent(counts: DataFrame, total: int, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys with at least ``share`` of ``total``, ascending, and their counts: at most ``1 / share`` rows."""
-    rows = counts.where(F.col("count") >= share * total).toPandas().sort_values("key")
-    return rows["key"].to_numpy(np.int64), rows["count"].to_numpy(np.float64)
+class Counts:
+    """The counts of frequent keys; any other key has the count 0."""
 
+    def __init__(self, counts: DataFrame, least: float):
+        rows = counts.where(F.col("count") >= least).toPandas().sort_values("key")
+        self.keys, self.counts = rows["key"].to_numpy(np.int64), rows["count"].to_numpy(np.float64)
 
-class Vocabulary:
-    """Numbers for the frequent words, with their counts; 0 is the unknown word."""
+    def of(self, wanted: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros(len(wanted))
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.counts[at], 0.0)
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, total: int):
-        self.keys, self.total = keys, float(total)
-        self.counts = np.concatenate([[max(total - counts.sum(), 0.0)], counts])
 
-    def numbers(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The number of every word and the number of its text."""
-        words = Words(data, bounds)
-        hashes = words.hashes().view(np.int64)
-        if not len(self.keys):
-            return np.zeros(len(hashes), np.int64), np.repeat(np.arange(len(bounds) - 1), words.counts)
-        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return np.where(self.keys[at] == hashes, at + 1, 0), np.repeat(np.arange(len(bounds) - 1), words.counts)
-
-    def pairs(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        word, text = self.numbers(data, bounds)
-        return ((word[:-1] << 32) | word[1:])[text[:-1] == text[1:]]
-
-
-def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The values of the wanted keys, 0 for a key that is not there."""
-    if not len(keys):
-        return np.zeros(len(wanted))
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], 0.0)
-
-
-def _local_scores(words: Vocabulary, keys: np.ndarray, counts: np.ndarray, data: np.ndarray, bounds: np.ndarray):
-    """Each text's score as far as it is known here, and what its less frequent pairs add if others hold them."""
-    word, text = words.numbers(data, bounds)
-    size = len(words.counts)
-    owned, own_counts = _counted(text * size + word)
-
-    def others(text: np.ndarray, word: np.ndarray) -> np.ndarray:
-        return np.maximum(words.counts[word] - own_counts[np.searchsorted(owned, text * size + word)], 0)
-
-    inside = text[:-1] == text[1:]
-    order = np.lexsort((word[1:][inside], word[:-1][inside], text[:-1][inside]))
-    rows = np.stack([text[:-1][inside], word[:-1][inside], word[1:][inside]])[:, order]
-    new = np.ones(rows.shape[1], bool)
-    new[1:] = (rows[:, 1:] != rows[:, :-1]).any(axis=0)
-    begins = np.flatnonzero(new)
-    times, (text_of, first, second) = np.diff(np.append(begins, rows.shape[1])), rows[:, begins]
-    lengths = np.bincount(text, minlength=len(bounds) - 1)
-    unseen = np.log(BACKOFF * np.maximum(others(text_of, second), 0.5) / np.maximum(words.total - lengths[text_of], 1))
-    context = np.log(np.maximum(others(text_of, first), 1))
-    pair = (first << 32) | second
-    known = _lookup(keys, counts, pair)
-    seen = known - times > 0
-    score = np.where(seen, np.log(np.maximum(known - times, 1)) - context, unseen) * times
-    opening = np.flatnonzero(np.diff(text, prepend=-1))
-    start = np.log(np.maximum(others(text[opening], word[opening]), 0.5) / np.maximum(words.total - lengths[text[opening]], 1))
-    total = np.bincount(text_of, score, len(bounds) - 1) + np.bincount(text[opening], start, len(bounds) - 1)
+def _own_counts(word: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """How often each word occurs in its own text."""
+    distinct, number = np.unique(word, return_inverse=True)
+    _, cell, times = np.unique(text * len(distinct) + number, return_inverse=True, return_counts=True)
+    return times[cell]
+
+
+def _explode(words: Counts, pairs: Counts, total: int, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict[str, pa.Array]]:
+    """Each text's number of words and its score if the pairs not known here were unseen, and a row for each of those.
+
+    ``gain`` is what being seen adds, but for the logarithm of the pair's count. ``first`` and ``second`` are
+    given for words whose counts are not known here; their logarithms are missing from the score.
+    """
+    word, text = marked_words(data, bounds)
+    own = _own_counts(word, text)
+    begins, pair = word_pairs(word, text)
+    lengths = np.bincount(text[begins], minlength=len(bounds) - 1)
+    order = np.lexsort((pair, text[begins]))
+    begins, pair = begins[order], pair[order]
+    new = np.ones(len(pair), bool)
+    new[1:] = (pair[1:] != pair[:-1]) | (text[begins][1:] != text[begins][:-1])
+    times = np.diff(np.append(np.flatnonzero(new), len(pair)))
+    begins, pair = begins[new], pair[new]
+    owner, first, second = text[begins], word[begins], word[begins + 1]
+    count_first, count_second, known = words.of(first), words.of(second), pairs.of(pair)
+    context = np.where(count_first > 0, np.log(np.maximum(count_first - own[begins], 1)), 0)
+    unseen = np.log(BACKOFF / np.maximum(total - lengths[owner], 1)) + np.where(count_second > 0, np.log(np.maximum(count_second - own[begins + 1], 0.5)), 0)
+    score = np.where(known > times, np.log(np.maximum(known - times, 1)) - context, unseen) * times
     rare = known == 0
-    return total, lengths, (text_of[rare], pair[rare], times[rare], (-context - unseen)[rare] * times[rare])
+    return lengths, np.bincount(owner, score, len(bounds) - 1).astype(float), {
+        "text": pa.array(owner[rare]), "pair": pa.array(pair[rare]), "times": pa.array(times[rare].astype(np.int32)),
+        "gain": pa.array((-(context + unseen) * times)[rare]),
+        "first": pa.array(first[rare], mask=count_first[rare] > 0), "second": pa.array(second[rare], mask=count_second[rare] > 0),
+        "own_first": pa.array(own[begins][rare].astype(np.int32)), "own_second": pa.array(own[begins + 1][rare].astype(np.int32))}
 
 
 def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", least_share: float = LEAST_SHARE) -> DataFrame:
-    """``(key, n_words, log_score, mean_log_score)`` of every document.
+    """``(key, n_words, log_score, mean_log_score)`` of every row of ``docs``.
 
-    ``log_score`` sums the natural logarithms of the words' scores, the first word's by its own share;
-    a word that no other document holds counts as half an occurrence. Null texts and texts without words
-    have the sum 0 and a null mean. Rows of equal ``key`` and text are scored as one.
+    ``log_score`` sums the natural logarithms of the words' scores; a word that no other document holds
+    counts as half an occurrence. Null texts and texts without words have the sum 0 and a null mean.
+    Repeated rows count as documents of their own. ``least_share`` moves work between lookups and joins
+    and changes no score.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    context = docs.sparkSession.sparkContext
+    texts = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    word_counts = _count_keys(texts, lambda word, text: word, "word-counts")
+    pair_counts = _count_keys(texts, lambda word, text: word_pairs(word, text)[1], "pair-counts")
     total = texts.select(F.sum(F.regexp_count("text", F.lit("[^\\x20\\x09-\\x0D]+"))).alias("n")).first()["n"] or 0
-    word_counts = _count_keys(texts, lambda data, bounds: Words(data, bounds).hashes().view(np.int64), "word-counts")
-    words = spark.sparkContext.broadcast(Vocabulary(*_frequent(word_counts, total, least_share), total))
-    pair_counts = _count_keys(texts, lambda data, bounds: words.value.pairs(data, bounds), "pair-counts")
-    frequent: Broadcast = spark.sparkContext.broadcast(_frequent(pair_counts, total, least_share))
-    kind = docs.schema[key].dataType.simpleString()
+    least = max(least_share * total, 2)
+    frequent = context.broadcast((Counts(word_counts, least), Counts(pair_counts, least)))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, bounds in text_slices(batch.column("text")):
-                score, lengths, (text_of, pair, times, gain) = _local_scores(words.value, *frequent.value, data, bounds)
+                lengths, scores, rows = _explode(*frequent.value, total, data, bounds)
+                hashes = batch.column("text_hash")[row:end]
+                yield pa.record_batch({**rows, "text": hashes.take(rows["text"])})
                 # A row of its own carries what is known of a text; its negative pair meets no count.
-                texts_here = np.arange(end - row)
-                owner = np.concatenate([texts_here, text_of])
-                pairs = np.concatenate([-1 - batch.column("text_hash")[row:end].to_numpy() % (1 << 62), pair])
-                yield pa.record_batch(
-                    [batch.column("key")[row:end].take(pa.array(owner)), batch.column("text_hash")[row:end].take(pa.array(owner)), pa.array(pairs),
-                     pa.array(np.concatenate([lengths, times]).astype(np.int32)), pa.array(np.concatenate([score, gain]).astype(np.float64))],
-                    ["key", "text_hash", "pair", "times", "gain"])
-
-    exploded = texts.select("key", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(explode, f"key {kind}, text_hash long, pair long, times int, gain double")
-    joined = exploded.join(pair_counts.where(F.col("count") < least_share * total).withColumnRenamed("key", "pair"), "pair", "left")
-    own = F.col("pair") < 0
-    added = F.when(own, F.col("gain")).when(F.col("count") > F.col("times"), F.col("gain") + F.col("times") * F.log(F.col("count") - F.col("times")))
-    scores = joined.groupBy("key", "text_hash").agg(F.sum(F.when(own, F.col("times")).cast("long")).alias("n_words"), F.sum(added).alias("log_score"))
+                none = pa.nulls(end - row, pa.int64())
+                own = pa.array(-1 - (hashes.to_numpy() & np.int64(2**62 - 1)))
+                yield pa.record_batch([hashes, own, pa.array(lengths.astype(np.int32)), pa.array(scores), none, none, none.cast(pa.int32()), none.cast(pa.int32())],
+                                      names=list(rows))
+
+    exploded = texts.mapInArrow(explode, "text long, pair long, times int, gain double, first long, second long, own_first int, own_second int")
+    joined = exploded.join(pair_counts.where(F.col("count") < least).withColumnRenamed("key", "pair"), "pair", "left")
+    whole, seen = F.col("pair") < 0, F.coalesce(F.col("count") > F.col("times"), F.lit(False))
+    gain = F.when(whole, F.col("gain")).when(seen, F.col("gain") + F.col("times") * F.log(F.col("count") - F.col("times"))).otherwise(0.0)
+    found = stored(
+        joined.groupBy("text", F.when(seen, F.col("first")).otherwise(F.col("second")).alias("word")).agg(
+            F.sum(gain).alias("score"), F.count_if(whole).alias("copies"), F.sum(F.when(whole, F.col("times"))).alias("n_words"),
+            F.sum(F.when(seen, -F.col("times")).otherwise(F.col("times"))).alias("times"),
+            F.max(F.when(seen, F.col("own_first")).otherwise(F.col("own_second"))).alias("own")), "scores")
+    rare = found.where("word IS NOT NULL").join(word_counts.where(F.col("count") < least).withColumnRenamed("key", "word"), "word", "left")
+    others = F.greatest(F.coalesce("count", F.lit(0)) - F.col("own"), F.lit(0.5))
+    rare = rare.withColumn("score", F.col("score") + F.col("times") * F.log(others)).select("text", "score", "copies", "n_words")
+    # Equal texts have equal scores; each copy has added its own.
+    scores = found.where("word IS NULL").select("text", "score", "copies", "n_words").union(rare).groupBy("text").agg(
+        (F.sum("n_words") / F.sum("copies")).cast("long").alias("n_words"), (F.sum("score") / F.sum("copies")).alias("log_score"))
+    named = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text")).join(scores, "text")
     mean = F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))
-    return scores.select(F.col("key").alias(key), "n_words", "log_score", mean.alias("mean_log_score"))
+    return named.select(F.col("key").alias(key), "n_words", "log_score", mean.alias("mean_log_score"))
