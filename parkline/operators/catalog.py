@@ -16,6 +16,7 @@ from parkline.operators.ordering import rank_rows
 
 ATTRACTIONS_PER_PAGE = 6
 SESSIONS_PER_PAGE = 10
+LAST_TOP_K_ROW = 10_000
 ATTRACTION_COLUMNS = ["id", "name", "description", "availability", "max_seats"]
 SESSION_COLUMNS = ["id", "attraction_id", "start_time", "end_time", "capacity", "available_spots",
                    "duration"]
@@ -24,13 +25,16 @@ SESSION_COLUMNS = ["id", "attraction_id", "start_time", "end_time", "capacity",
 def page(df: DataFrame, order: list, page_text: str | None, per_page: int) -> DataFrame:
     """Rows ``per_page*(p-1)+1 .. per_page*p`` of ``df`` in ``order``, with ``pos``.
 
-    Planned as a distributed top-k; the page itself is numbered after the
-    limit, so the window sees at most ``per_page`` rows.
+    An early page is planned as a distributed top-k; the page itself is numbered
+    after the limit, so the window sees at most ``per_page`` rows.  A top-k would
+    gather every row before a later page, which is found by a distributed rank.
     """
-    p = parse_page(page_text)
-    offset = (p - 1) * per_page
-    if offset > 2**31 - 1 - per_page:
-        return df.limit(0).select(F.lit(1).alias("pos"), "*")
+    offset = (parse_page(page_text) - 1) * per_page
+    if offset > LAST_TOP_K_ROW:
+        # No rank lies beyond the largest 64-bit number.
+        offset = min(offset, 2**63 - 1 - per_page)
+        ranked = rank_rows(df, order, "_rank").where(F.col("_rank").between(offset + 1, offset + per_page))
+        return ranked.select((F.col("_rank") - offset).cast("int").alias("pos"), *df.columns)
     top = df.orderBy(*order).offset(offset).limit(per_page) if offset else \
         df.orderBy(*order).limit(per_page)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("pos"), "*")

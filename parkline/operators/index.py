@@ -25,20 +25,15 @@ POSTINGS_SCHEMA = T.StructType([
 ])
 
 
-def spread(df: DataFrame, key: str | Column = "doc_id", min_partitions: int | None = None) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when its scan yields too few partitions.
+def spread(df: DataFrame, key: str | Column = "doc_id") -> DataFrame:
+    """Hash-partition ``df`` on ``key`` into as many parts as shuffles have.
 
     A corpus stored as a handful of large row groups would otherwise be
     tokenized by a handful of tasks.  Partitioning on the document id also
     satisfies the later ``(term, doc_id)`` aggregation, so this shuffle of the
-    raw text replaces the shuffle of postings instead of adding to it.  Inputs
-    that already arrive in many partitions are left alone.
+    raw text replaces the shuffle of postings instead of adding to it.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism * 2
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
 def document_ids(corpus_files: DataFrame, root: str = CORPUS_ROOT) -> DataFrame:
@@ -68,13 +63,16 @@ def tokenize(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
                            normalize_word("word").alias("token"))
 
 
-def term_frequencies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def term_frequencies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     few_terms: bool = False) -> DataFrame:
     """``(term, doc_id, freq)``: how often each term occurs in each document.
 
     A partial hash aggregate counts within each task before anything is
-    shuffled.
+    shuffled.  With ``few_terms``, for a caller that filters on ``term``, the
+    texts stay where they are read and only the wanted terms' counts move.
     """
-    words_df = spread(docs.select(id_col, text_col), id_col).select(
+    texts = docs.select(id_col, text_col)
+    words_df = (texts if few_terms else spread(texts, id_col)).select(
         F.col(id_col).alias("doc_id"), F.explode(words(text_col)).alias("word"))
     return (words_df.select(normalize_word("word").alias("term"), "doc_id")
             .groupBy("term", "doc_id").agg(F.count(F.lit(1)).alias("freq")))

@@ -98,9 +98,9 @@ def rows_to_documents(spark: SparkSession, folder: str) -> DataFrame:
     return attraction_documents(read_table(spark, folder, "attractions"))
 
 
-def catalogue_postings(attractions: DataFrame) -> DataFrame:
+def catalogue_postings(attractions: DataFrame, few_terms: bool = False) -> DataFrame:
     """Posting table of the attractions, keyed by attraction id."""
-    return ix.term_frequencies(attraction_documents(attractions))
+    return ix.term_frequencies(attraction_documents(attractions), few_terms=few_terms)
 
 
 def search_catalogue_frame(attractions: DataFrame, query: str | None, page: str | None) -> DataFrame:
@@ -111,7 +111,7 @@ def search_catalogue_frame(attractions: DataFrame, query: str | None, page: str
     rows = attractions.select(*cat.ATTRACTION_COLUMNS)
     stripped = (query or "").strip()
     if stripped:
-        hits = se.search_all_terms(catalogue_postings(attractions), stripped)
+        hits = se.search_all_terms(catalogue_postings(attractions, few_terms=True), stripped)
         rows = rows.join(hits.withColumnRenamed("doc_id", "id"), "id", "left_semi")
     return cat.page(rows, [F.col("id")], page, cat.ATTRACTIONS_PER_PAGE)
 

@@ -75,3 +75,12 @@ def test_tied_start_times_page_by_id(spark):
     assert [r.id for r in cat.sessions_page(sessions, "1").collect()] == [10, 20, 30, 5]
     ranks = sorted(spark_rows(cat.page_row_number(sessions)))
     assert ranks == [(5, 1, 4), (10, 1, 1), (20, 1, 2), (30, 1, 3)]
+
+
+def test_late_pages_are_ranked_not_gathered(spark):
+    rows = spark.range(10_995)
+    late = cat.page(rows, ["id"], "1100", 10)
+    assert sorted(map(tuple, late.collect())) == [(k + 1, 10_990 + k) for k in range(5)]
+    assert late.columns == cat.page(rows, ["id"], "1", 10).columns
+    assert "TakeOrdered" not in late._jdf.queryExecution().toString()
+    assert cat.page(rows, ["id"], "9" * 5000, 10).count() == 0

@@ -108,3 +108,9 @@ def test_search_batch_matches_per_query_search(spark, small_dir):
         expected = {x[0] for x in se.search_all_terms(postings, r.query).collect()}
         assert got.get(r.request_id, set()) == expected, r
     postings.unpersist()
+
+
+def test_search_filters_before_postings_are_shuffled(spark, small_dir):
+    plan = corpus.search_all_terms(spark, small_dir, "the movie")._jdf.queryExecution().optimizedPlan().toString()
+    aggregate, semi_join = plan.rindex("Aggregate [term"), plan.index("LeftSemi")
+    assert aggregate < semi_join and "Repartition" not in plan
