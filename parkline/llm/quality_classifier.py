@@ -121,7 +121,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     Labels that are null or name no document are left out. Without labels every text scores one half.
     """
     picked = labels.where("label IS NOT NULL").orderBy(F.xxhash64(F.lit(seed), key), key, "label").limit(sample)
-    rows = _featured(docs.join(F.broadcast(picked), key).select("label", F.col(text).alias("text"), F.col(length).cast("double").alias("length"))).toPandas()
+    rows = _featured(docs.join(F.broadcast(picked), key).select("label", F.col(text).alias("text"), F.col(length).cast("double").alias("length"))).toArrow().to_pandas()
     model = FactorisationMachine.new(seed)
     if len(rows):
         model.fit(list(zip(rows["numbers"], rows["values"].map(lambda v: v.astype(float)))), rows["label"].to_numpy(float), seed=seed)
