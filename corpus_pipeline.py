@@ -38,7 +38,7 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def encode_to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document's token ids, and whether decoding them gives its text again."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = byte_pairs.decode_tokens(byte_pairs.encode_texts(docs, ranks), ranks)
+    decoded = byte_pairs.encode_and_decode(docs, ranks)
     return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", (F.col("decoded") == F.encode("text", "UTF-8")).alias("intact"))
 
 

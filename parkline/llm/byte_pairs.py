@@ -158,6 +158,28 @@ def _schema(df: DataFrame, **added: T.DataType) -> T.StructType:
     return T.StructType([f for f in df.schema if f.name not in added] + [T.StructField(n, t) for n, t in added.items()])
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, text: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, end, data, bounds in text_slices(batch.column(text)):
+            ids, cuts = vocabulary.encode(data, bounds)
+            packed = pa.Array.from_buffers(pa.large_binary(), end - row, [None, pa.py_buffer(cuts * 4), pa.py_buffer(ids.astype("<i4"))])
+            yield _with(batch, slice(row, end), n_tokens=pa.array(np.diff(cuts)), token_ids=packed.cast(pa.binary()))
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        column = batch.column("token_ids").cast(pa.large_binary()).fill_null(b"")
+        offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+        ids = np.frombuffer(column.buffers()[2] or b"", "<i4", count=int(offsets[-1]) // 4) if len(column) else np.zeros(0, np.int32)
+        row = 0
+        while row < len(column):
+            end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + DECODED_AT_ONCE, "right")) - 1)
+            cuts = offsets[row : end + 1] // 4
+            texts = vocabulary.decode(ids[cuts[0] : cuts[-1]], cuts - cuts[0])
+            yield _with(batch, slice(row, end), decoded=pa.array(texts, pa.binary()))
+            row = end
+
+
 def encode_texts(docs: DataFrame, ranks: str, text: str = "text", pattern: str = SPLIT) -> DataFrame:
     """``docs`` with ``n_tokens`` and ``token_ids``, the ids of the whole text as little-endian 32-bit integers.
 
@@ -165,34 +187,22 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", pattern: str =
     are ordinary text. A null or empty text has no ids; columns of those two names are replaced.
     """
     name = _ship(docs, ranks)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(name, pattern)
-        for batch in batches:
-            for row, end, data, bounds in text_slices(batch.column(text)):
-                ids, cuts = vocabulary.encode(data, bounds)
-                packed = pa.Array.from_buffers(pa.large_binary(), end - row, [None, pa.py_buffer(cuts * 4), pa.py_buffer(ids.astype("<i4"))])
-                yield _with(batch, slice(row, end), n_tokens=pa.array(np.diff(cuts)), token_ids=packed.cast(pa.binary()))
-
-    return docs.mapInArrow(encode, _schema(docs, n_tokens=T.LongType(), token_ids=T.BinaryType()))
+    return docs.mapInArrow(lambda batches: _encoded(batches, _vocabulary(name, pattern), text),
+                           _schema(docs, n_tokens=T.LongType(), token_ids=T.BinaryType()))
 
 
 def decode_tokens(encoded: DataFrame, ranks: str, pattern: str = SPLIT) -> DataFrame:
     """``encoded`` with ``decoded``, the bytes that ``token_ids`` stand for; null ids stand for none."""
     name = _ship(encoded, ranks)
+    return encoded.mapInArrow(lambda batches: _decoded(batches, _vocabulary(name, pattern)), _schema(encoded, decoded=T.BinaryType()))
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def encode_and_decode(docs: DataFrame, ranks: str, text: str = "text", pattern: str = SPLIT) -> DataFrame:
+    """What :func:`decode_tokens` gives of :func:`encode_texts`, in one pass: a task needs one worker and one vocabulary."""
+    name = _ship(docs, ranks)
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(name, pattern)
-        for batch in batches:
-            column = batch.column("token_ids").cast(pa.large_binary()).fill_null(b"")
-            offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
-            ids = np.frombuffer(column.buffers()[2] or b"", "<i4", count=int(offsets[-1]) // 4) if len(column) else np.zeros(0, np.int32)
-            row = 0
-            while row < len(column):
-                end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + DECODED_AT_ONCE, "right")) - 1)
-                cuts = offsets[row : end + 1] // 4
-                texts = vocabulary.decode(ids[cuts[0] : cuts[-1]], cuts - cuts[0])
-                yield _with(batch, slice(row, end), decoded=pa.array(texts, pa.binary()))
-                row = end
-
-    return encoded.mapInArrow(decode, _schema(encoded, decoded=T.BinaryType()))
+        return _decoded(_encoded(batches, vocabulary, text), vocabulary)
+
+    return docs.mapInArrow(both, _schema(docs, n_tokens=T.LongType(), token_ids=T.BinaryType(), decoded=T.BinaryType()))

@@ -23,8 +23,7 @@ def token_round_trip(spark: SparkSession, folder: str, ranks: str | None = None)
     """Encode every document, decode it again, and give the digests of both results."""
     ranks = ranks or tokenizer_file("byte_bpe_multi_50k.tiktoken")
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    encoded = byte_pairs.encode_texts(docs, ranks).drop("text")
-    return byte_pairs.decode_tokens(encoded, ranks).select(
+    return byte_pairs.encode_and_decode(docs, ranks).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
