@@ -27,13 +27,13 @@ class Pattern:
 
 @dataclass(frozen=True)
 class RandomRun:
-    """Runs of ``least`` or more of the ``characters`` count where a ``window`` holds over ``bits`` of entropy."""
+    """Matches of ``pattern`` count where a ``window`` holds over ``bits`` of entropy, if they hold each of ``needs``."""
 
     kind: str
-    characters: str
-    least: int
+    pattern: str
     window: int
     bits: float
+    needs: tuple[str, ...] = ()
 
 
 PATTERNS = (
@@ -42,11 +42,13 @@ PATTERNS = (
     Pattern("hex", r"[0-9a-f]{24,}"),
 )
 RANDOM_RUNS = (
-    RandomRun("random_hex", "0-9A-Fa-f", 32, 32, 3.0),
-    RandomRun("random_text", "A-Za-z0-9+/_=-", 24, 24, 4.0),
+    # Keys may be written in groups; dates and telephone numbers in groups have no letters.
+    RandomRun("random_hex", r"(?=[0-9A-Fa-f-]{32})[0-9A-Fa-f]{4,}+(?:-[0-9A-Fa-f]{4,}+)*+", 32, 3.0, ("[0-9]", "[A-Fa-f]")),
+    RandomRun("random_text", r"[A-Za-z0-9+/_=-]{24,}", 24, 4.0),
 )
-#: Runs that look random but are harmless: counted-up alphabets, placeholders and paths of plain words.
-ALLOWED = (r"(?i)abcdefgh", r"0123456789", r"(?i)example|placeholder|changeme", r"^[a-z]+([/_-][a-z]+)+$")
+#: Runs that look random but are harmless: counted-up alphabets, placeholders, paths of plain words and UUIDs.
+ALLOWED = (r"(?i)abcdefgh", r"0123456789", r"(?i)example|placeholder|changeme", r"^[a-z]+([/_-][a-z]+)+$",
+           r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$")
 
 
 def _located(text: Column, pattern: str, kept) -> Column:
@@ -92,7 +94,7 @@ def find_secrets(docs: DataFrame, text: str = "text", patterns: tuple[Pattern, .
                  runs: tuple[RandomRun, ...] = RANDOM_RUNS, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """``docs`` with ``secrets``: ``(start, end, kind)`` of each one found, by start, then in the order of the kinds.
 
-    A random run that overlaps a match of a pattern is not reported again.
+    A random run that lies within one found before it is not reported again; one that reaches beyond it is.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     found: dict[str, Column] = {}
@@ -105,8 +107,10 @@ def find_secrets(docs: DataFrame, text: str = "text", patterns: tuple[Pattern, .
             harmless = F.lit(False)
             for pattern in allowed:
                 harmless |= value.rlike(pattern)
+            for pattern in r.needs:
+                harmless |= ~value.rlike(pattern)
             return ~harmless & (highest_entropy(value, r.window) > r.bits)
-        found[r.kind] = _located(whole, f"[{r.characters}]{{{r.least},}}", random)
+        found[r.kind] = _located(whole, r.pattern, random)
     docs = docs.withColumns({f"_{kind}": value for kind, value in found.items()})
 
     def tagged(kind: str, order: int) -> Column:
@@ -115,7 +119,7 @@ def find_secrets(docs: DataFrame, text: str = "text", patterns: tuple[Pattern, .
     named = F.flatten(F.array(*[tagged(p.kind, k) for k, p in enumerate(patterns)]))
     docs = docs.withColumn("secrets", named)
     for k, r in enumerate(runs, len(patterns)):
-        fresh = F.filter(tagged(r.kind, k), lambda s: ~F.exists("secrets", lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+        fresh = F.filter(tagged(r.kind, k), lambda s: ~F.exists("secrets", lambda o: (o["start"] <= s["start"]) & (s["end"] <= o["end"])))
         docs = docs.withColumn("secrets", F.concat("secrets", fresh))
     return docs.withColumn("secrets", F.array_sort("secrets")).drop(*[f"_{kind}" for kind in found])
 
