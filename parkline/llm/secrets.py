@@ -41,9 +41,13 @@ PATTERNS = (
     Pattern("access", r"AKIA[A-Z0-9]{16,}"),
     Pattern("hex", r"[0-9a-f]{24,}"),
 )
+#: A class's bits lie below what all but a few in a thousand random keys of 24 of its characters reach. Words and
+#: paths seldom fill a class with both letters and digits, so its bits may lie lower than those of any text.
 RANDOM_RUNS = (
     # Keys may be written in groups; dates and telephone numbers in groups have no letters.
-    RandomRun("random_hex", r"(?=[0-9A-Fa-f-]{32})[0-9A-Fa-f]{4,}+(?:-[0-9A-Fa-f]{4,}+)*+", 32, 3.0, ("[0-9]", "[A-Fa-f]")),
+    RandomRun("random_hex", r"(?=[0-9A-Fa-f-]{24})[0-9A-Fa-f]{4,}+(?:-[0-9A-Fa-f]{4,}+)*+", 24, 2.8, ("[0-9]", "[A-Fa-f]")),
+    RandomRun("random_upper", r"[A-Z0-9]{24,}", 24, 3.4, ("[0-9]", "[A-Z]")),
+    RandomRun("random_lower", r"[a-z0-9]{24,}", 24, 3.5, ("[0-9]", "[a-z]")),
     RandomRun("random_text", r"[A-Za-z0-9+/_=-]{24,}", 24, 4.0),
 )
 #: Runs that look random but are harmless: counted-up alphabets, placeholders, paths of plain words and UUIDs.
