@@ -3,7 +3,7 @@
 Three patterns find named assignments, access keys and long hexadecimal strings. Beside them, a window
 slides over every long run of key characters and the Shannon entropy of what it holds is kept up from the
 counts of the character that enters and the one that leaves; runs of random characters stand out, by a
-threshold for their class of characters. Runs on the allow-list are left alone. Places count characters.
+threshold for their class of characters. What the allow-list covers of a run does not count. Places count characters.
 A null text counts as empty.
 """
 
@@ -50,9 +50,10 @@ RANDOM_RUNS = (
     RandomRun("random_lower", r"[a-z0-9]{24,}", 24, 3.5, ("[0-9]", "[a-z]")),
     RandomRun("random_text", r"[A-Za-z0-9+/_=-]{24,}", 24, 4.0),
 )
-#: Runs that look random but are harmless: counted-up alphabets, placeholders, paths of plain words and UUIDs.
-ALLOWED = (r"(?i)abcdefgh", r"0123456789", r"(?i)example|placeholder|changeme", r"^[a-z]+([/_-][a-z]+)+$",
-           r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$")
+#: What looks random but is harmless: paths of plain words and UUIDs if they are the whole run; counted-up alphabets,
+#: also without the letters that some codes leave out, and placeholders anywhere. The rest of the run is still judged.
+ALLOWED = (r"^[a-z]++(?:[/_-][a-z]++)++$", r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
+           r"(?i)abcdefgh(i?jkl?mno?pqrstu?vwxyz)?", r"0123456789", r"(?i)example|placeholder|changeme")
 
 
 def _located(text: Column, pattern: str, kept) -> Column:
@@ -79,10 +80,13 @@ def highest_entropy(value: Column, window: int) -> Column:
     """The highest Shannon entropy, in bits a character, of ``window`` neighbouring characters of an ASCII string."""
     # The window's entropy is log2(size) - sum(n * log2(n)) / size over the counts n of its characters.
     none = F.array_repeat(F.lit(0), 128)
+    codes = F.transform(F.regexp_extract_all(value, F.lit("(?s)."), F.lit(0)), F.ascii)
+    # Each step has its characters at hand; looking them up in the string would take longer the longer it is.
+    steps = F.arrays_zip(codes.alias("enters"), F.slice(F.concat(F.array_repeat(F.lit(-1), window), codes), F.lit(1), F.length(value)).alias("leaves"),
+                         F.sequence(F.lit(1), F.length(value)).alias("place"))
 
-    def shift(state: Column, place: Column) -> Column:
-        enters = F.ascii(F.substr(value, place, F.lit(1)))
-        leaves = F.when(place > window, F.ascii(F.substr(value, place - window, F.lit(1)))).otherwise(F.lit(-1))
+    def shift(state: Column, step: Column) -> Column:
+        enters, leaves, place = step["enters"], step["leaves"], step["place"]
         more, less = F.get(state["counts"], enters), F.when(leaves >= 0, F.get(state["counts"], leaves)).otherwise(F.lit(1))
         change = F.when(enters == leaves, F.lit(0.0)).otherwise(_weight(more + 1) - _weight(more) + _weight(less - 1) - _weight(less))
         counts = F.transform(state["counts"], lambda n, code: n + (code == enters).cast("int") - (code == leaves).cast("int"))
@@ -91,7 +95,7 @@ def highest_entropy(value: Column, window: int) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(state["best"], bits).alias("best"))
 
     start = F.struct(none.alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, shift, lambda state: state["best"])
+    return F.aggregate(steps, start, shift, lambda state: state["best"])
 
 
 def find_secrets(docs: DataFrame, text: str = "text", patterns: tuple[Pattern, ...] = PATTERNS,
@@ -108,12 +112,17 @@ def find_secrets(docs: DataFrame, text: str = "text", patterns: tuple[Pattern, .
         found[p.kind] = _located(whole, p.pattern, long_enough)
     for r in runs:
         def random(value: Column, r: RandomRun = r) -> Column:
-            harmless = F.lit(False)
             for pattern in allowed:
-                harmless |= value.rlike(pattern)
-            for pattern in r.needs:
-                harmless |= ~value.rlike(pattern)
-            return ~harmless & (highest_entropy(value, r.window) > r.bits)
+                value = F.regexp_replace(value, pattern, "")
+
+            def stands_out(rest: Column) -> Column:
+                fits = F.length(rest) >= r.window
+                for pattern in r.needs:
+                    fits &= rest.rlike(pattern)
+                return fits & (highest_entropy(rest, r.window) > r.bits)
+
+            # As an array's element, the rest is worked out once and not for each of its characters.
+            return F.exists(F.array(value), stands_out)
         found[r.kind] = _located(whole, r.pattern, random)
     docs = docs.withColumns({f"_{kind}": value for kind, value in found.items()})
 
