@@ -32,6 +32,7 @@ def _tokenizer_encoder(name: str) -> DistinctEncoder:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(SparkFiles.get(name))
+        tokenizer.encode_special_tokens = True  # a text that spells out an end mark does not end there
 
         def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
             found = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
