@@ -93,7 +93,7 @@ def _frequency_table(spark: SparkSession, path: str) -> FrequencyTable:
 def write_token_files(tokens: DataFrame, path: str) -> None:
     """Write ``tokens`` (as :func:`tokenize` gives them) to the new folder ``path``."""
     spark = tokens.sparkSession
-    token_counts(tokens).coalesce(1).write.parquet(f"{path}/frequencies")
+    token_counts(tokens).write.parquet(f"{path}/frequencies")
     shared = spark.sparkContext.broadcast(_frequency_table(spark, path))
 
     def block(places: list, before: int, keys: list, lengths: list, ids: np.ndarray) -> dict:
