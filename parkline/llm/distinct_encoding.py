@@ -43,10 +43,12 @@ def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 class DistinctEncoder:
     """Encodes texts with ``encode``, which turns a list of distinct pieces into their ids, end to end,
-    and the number of ids of each. At most ``kept`` pieces stay in memory between calls."""
+    and the number of ids of each. At most ``kept`` pieces stay in memory between calls. ``cut`` finds
+    where pieces begin, for vocabularies that are split by another rule."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], kept: int = PIECES_KEPT):
-        self.encode, self.kept = encode, kept
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], kept: int = PIECES_KEPT,
+                 cut: Callable[[np.ndarray, np.ndarray], np.ndarray] = piece_starts):
+        self.encode, self.kept, self.cut = encode, kept, cut
         self._forget()
 
     def _forget(self) -> None:
@@ -65,7 +67,7 @@ class DistinctEncoder:
         """The ids of all texts, end to end, and the bounds of each text in them."""
         if not len(data):
             return np.zeros(0, np.int32), np.zeros(len(bounds), np.int64)
-        starts = piece_starts(data, bounds)
+        starts = self.cut(data, bounds)
         values = _ALL_VALUES[data]
         values *= powers(_BASE, len(data))
         keys = mix(np.add.reduceat(values, starts) * powers(_INVERSE, len(data))[starts])

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkline.llm import byte_pairs, language_model, mixing, near_duplicates, quality_classifier, quality_rules, repeated_passages, secrets, token_files, vector_search
+from parkline.llm import byte_pairs, language_model, mixing, near_duplicates, packing, quality_classifier, quality_rules, repeated_passages, secrets, token_alignment, token_files, vector_search
 from parkline.llm.storing import stored
 from parkline.session import checkpoint_root
 from parkline.sources.tables import read_table
@@ -101,3 +101,20 @@ def top_similar_vectors(spark: SparkSession, folder: str, every: int = 20, k: in
 def score_with_word_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document under the word pairs of all the others."""
     return language_model.score_documents(read_table(spark, folder, "documents"))
+
+
+def compare_tokenizers(spark: SparkSession, folder: str, first: str | None = None, second: str | None = None) -> DataFrame:
+    """Align two tokenizers' ids over every document, with digests of the groups and how common the linked ids are."""
+    files = first or tokenizer_file("byte_bpe_50k.json"), second or tokenizer_file("piece_bpe_32k.model")
+    encoded = token_alignment.encode_twice(read_table(spark, folder, "documents"), *files)
+    groups = token_alignment.align(encoded, *files)
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return (groups.select("row", "doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"))
+            .join(token_alignment.count_links(encoded, *files), "row")
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
+
+
+def pack_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None, size: int = 2048) -> DataFrame:
+    """Pack every document's tokens into sequences of ``size``, and give each piece's place and checksum."""
+    packed = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer or tokenizer_file("word_bpe_49k.json"), size)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
