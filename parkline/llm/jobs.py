@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkline.llm import byte_pairs, language_model, mixing, near_duplicates, packing, quality_classifier, quality_rules, repeated_passages, secrets, token_alignment, token_files, vector_search
+from parkline.llm import byte_pairs, language_model, mixing, near_duplicates, packing, phrases, quality_classifier, quality_rules, repeated_passages, secrets, token_alignment, token_files, vector_search
 from parkline.llm.storing import stored
 from parkline.session import checkpoint_root
 from parkline.sources.tables import read_table
@@ -98,8 +98,8 @@ def top_similar_vectors(spark: SparkSession, folder: str, every: int = 20, k: in
     return vector_search.top_matches(vectors, vectors.where(F.col("id") % every == 0), k).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
-def score_with_word_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every document under the word pairs of all the others."""
+def score_by_word_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document under the word sequences of all the others."""
     return language_model.score_documents(read_table(spark, folder, "documents"))
 
 
@@ -118,3 +118,8 @@ def pack_sequences(spark: SparkSession, folder: str, tokenizer: str | None = Non
     """Pack every document's tokens into sequences of ``size``, and give each piece's place and checksum."""
     packed = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer or tokenizer_file("word_bpe_49k.json"), size)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def list_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases of two to five words that belong together most."""
+    return phrases.rank_phrases(*phrases.count_phrases(read_table(spark, folder, "documents")))

@@ -1,12 +1,12 @@
-"""Stupid-backoff scores of documents under a word-pair model of the whole collection.
+"""Stupid-backoff scores of documents under the word sequences of a whole collection.
 
-Tables hold how often each word and each pair of neighbouring words occurs; they grow with the collection,
-partitioned by the words' hashes. Every document's pairs are joined to them and summed by document. A document
-is scored by what the others hold: its own occurrences are taken off every count. A pair seen elsewhere scores
-``c(vw) / c(v)``, any other ``BACKOFF * c(w) / n``. A mark before the first word counts as a word there.
+Every run of up to ``order`` words is counted in the whole collection: tables of counts, partitioned by the
+runs' hashes, are joined to the runs of each shard of documents, and the scores of a document's words are
+summed up. A document is scored by what the others hold: its own occurrences are taken off every count.
 
-Words and pairs that make up a given share of all are at most ``1 / share`` rows. They are brought to every
-task and looked up there, which leaves no frequent key for the joins.
+A word scores ``c(context, word) / c(context)`` with the longest context of up to ``order - 1`` words after
+which others have it; each word that the context is shortened by costs a factor of ``BACKOFF``. Without any
+context a word scores its share of the others' words. A mark before the first word counts as a word there.
 """
 
 from __future__ import annotations
@@ -18,135 +18,105 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parkline.llm.shard_counts import compressed, expanded, with_totals
 from parkline.llm.storing import stored
-from parkline.llm.words import Words, text_slices, window_hashes
+from parkline.llm.words import Words, mix, text_slices, window_hashes
 
 BACKOFF = 0.4
-LEAST_SHARE = 1e-6
-START = np.int64(0x2545F4914F6CDD1D)
-_PLAIN = np.uint64(2**63 - 1)
+ORDER = 3
+SHARD_BYTES = 1 << 22
+START = np.uint64(0x2545F4914F6CDD1D)
 
 
-def marked_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, with ``START`` before each text's first one, and the number of its text."""
-    words = Words(data, bounds)
-    filled = np.flatnonzero(words.counts)
-    text = np.repeat(np.arange(len(words.counts)), words.counts)
-    return np.insert(words.hashes().view(np.int64), words.first[filled], START), np.insert(text, words.first[filled], filled)
+def _shards(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Runs of documents: their keys, their numbers of words, and all words as numbers in a list of hashes."""
+    kind = docs.schema[key].dataType.simpleString()
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
 
-
-def word_pairs(word: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which words begin a pair, and the pairs' hashes, none of them negative."""
-    inside = np.flatnonzero(text[:-1] == text[1:])
-    return inside, (window_hashes(word.view(np.uint64), 2)[inside] & _PLAIN).view(np.int64)
-
-
-def _count_keys(texts: DataFrame, keys_of, name: str) -> DataFrame:
-    """``(key, count)`` of the keys that ``keys_of(word, text)`` gives for all texts, but for those that occur once."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, bounds in text_slices(batch.column("text"), 1 << 22):
-                keys, counts = np.unique(keys_of(*marked_words(data, bounds)), return_counts=True)
-                yield pa.record_batch([pa.array(keys), pa.array(counts)], ["key", "count"])
-
-    counted = texts.select("text").mapInArrow(count, "key long, count long")
-    return stored(counted.groupBy("key").agg(F.sum("count").alias("count")).where("count > 1"), name)
-
-
-class Counts:
-    """The counts of frequent keys; any other key has the count 0."""
-
-    def __init__(self, counts: DataFrame, least: float):
-        rows = counts.where(F.col("count") >= least).toPandas().sort_values("key")
-        self.keys, self.counts = rows["key"].to_numpy(np.int64), rows["count"].to_numpy(np.float64)
+            for row, end, data, bounds in text_slices(batch.column("text"), SHARD_BYTES):
+                words = Words(data, bounds)
+                distinct, ids = np.unique(words.hashes(), return_inverse=True)
+                keys = pa.ListArray.from_arrays(pa.array([0, end - row], pa.int32()), batch.column("key")[row:end])
+                yield pa.record_batch([batch.column("row")[row : row + 1], keys, pa.array([len(ids)], pa.int64()), pa.array([compressed(words.counts)], pa.binary()),
+                                       pa.array([distinct.astype("<u8").tobytes()], pa.binary()), pa.array([compressed(ids)], pa.binary())],
+                                      ["shard", "keys", "n_words", "lengths", "words", "ids"])
 
-    def of(self, wanted: np.ndarray) -> np.ndarray:
-        if not len(self.keys):
-            return np.zeros(len(wanted))
-        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-        return np.where(self.keys[at] == wanted, self.counts[at], 0.0)
+    return stored(texts.mapInArrow(gather, f"shard long, keys array<{kind}>, n_words long, lengths binary, words binary, ids binary"), "word-shards")
 
 
-def _own_counts(word: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """How often each word occurs in its own text."""
-    distinct, number = np.unique(word, return_inverse=True)
-    _, cell, times = np.unique(text * len(distinct) + number, return_inverse=True, return_counts=True)
-    return times[cell]
+class Runs:
+    """The word sequences of a shard, each text's first word with a mark before it.
 
-
-def _explode(words: Counts, pairs: Counts, total: int, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict[str, pa.Array]]:
-    """Each text's number of words and its score if the pairs not known here were unseen, and a row for each of those.
-
-    ``gain`` is what being seen adds, but for the logarithm of the pair's count. ``first`` and ``second`` are
-    given for words whose counts are not known here; their logarithms are missing from the score.
+    ``at[k]`` holds, for every place, which of the distinct ``keys`` the run of ``k + 1`` words is that ends
+    there; it is -1 where the text has not had so many words.
     """
-    word, text = marked_words(data, bounds)
-    own = _own_counts(word, text)
-    begins, pair = word_pairs(word, text)
-    lengths = np.bincount(text[begins], minlength=len(bounds) - 1)
-    order = np.lexsort((pair, text[begins]))
-    begins, pair = begins[order], pair[order]
-    new = np.ones(len(pair), bool)
-    new[1:] = (pair[1:] != pair[:-1]) | (text[begins][1:] != text[begins][:-1])
-    times = np.diff(np.append(np.flatnonzero(new), len(pair)))
-    begins, pair = begins[new], pair[new]
-    owner, first, second = text[begins], word[begins], word[begins + 1]
-    count_first, count_second, known = words.of(first), words.of(second), pairs.of(pair)
-    context = np.where(count_first > 0, np.log(np.maximum(count_first - own[begins], 1)), 0)
-    unseen = np.log(BACKOFF / np.maximum(total - lengths[owner], 1)) + np.where(count_second > 0, np.log(np.maximum(count_second - own[begins + 1], 0.5)), 0)
-    score = np.where(known > times, np.log(np.maximum(known - times, 1)) - context, unseen) * times
-    rare = known == 0
-    return lengths, np.bincount(owner, score, len(bounds) - 1).astype(float), {
-        "text": pa.array(owner[rare]), "pair": pa.array(pair[rare]), "times": pa.array(times[rare].astype(np.int32)),
-        "gain": pa.array((-(context + unseen) * times)[rare]),
-        "first": pa.array(first[rare], mask=count_first[rare] > 0), "second": pa.array(second[rare], mask=count_second[rare] > 0),
-        "own_first": pa.array(own[begins][rare].astype(np.int32)), "own_second": pa.array(own[begins + 1][rare].astype(np.int32))}
-
-
-def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", least_share: float = LEAST_SHARE) -> DataFrame:
+
+    def __init__(self, shard: dict, order: int):
+        self.lengths = expanded(shard["lengths"].as_py()).astype(np.int64)
+        words = np.frombuffer(shard["words"].as_py(), "<u8")[expanded(shard["ids"].as_py()).astype(np.int64)]
+        filled = np.flatnonzero(self.lengths)
+        before = (np.cumsum(self.lengths) - self.lengths)[filled]
+        self.words = np.insert(words, before, START)
+        self.text = np.insert(np.repeat(np.arange(len(self.lengths)), self.lengths), before, filled)
+        self.place = np.arange(len(self.words)) - np.repeat(before + np.arange(len(filled)), self.lengths[filled] + 1)
+        hashes, where = [], []
+        for k in range(order):
+            ends = np.flatnonzero(self.place >= k)
+            runs = mix(self.words) if k == 0 else window_hashes(self.words, k + 1)
+            hashes.append(runs[ends - k])
+            where.append(ends)
+        self.keys, which, self.counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        self.at = np.full((order, len(self.words)), -1)
+        for at, ends, part in zip(self.at, where, np.split(which, np.cumsum([*map(len, where)])[:-1])):
+            at[ends] = part
+
+    def own(self, k: int) -> np.ndarray:
+        """How often the run that ends at each place occurs in its own text."""
+        cell = self.text * (len(self.keys) + 1) + self.at[k] + 1
+        _, which, times = np.unique(cell, return_inverse=True, return_counts=True)
+        return times[which]
+
+    def scores(self, totals: np.ndarray, n_words: int) -> np.ndarray:
+        """Each text's sum of the logarithms of its words' scores; ``totals`` belong to ``keys``."""
+        if not len(self.words):
+            return np.zeros(len(self.lengths))
+        others = [np.where(at >= 0, totals[at] - self.own(k), 0) for k, at in enumerate(self.at)]
+        scored = np.flatnonzero(self.place > 0)
+        rest = np.maximum(n_words - self.lengths[self.text[scored]], 1)
+        score = np.log(np.maximum(others[0][scored], 0.5) / rest)
+        for k in range(1, len(self.at)):
+            seen, context = others[k][scored], others[k - 1][scored - 1]
+            longer = self.at[k][scored] >= 0
+            score = np.where(seen > 0, np.log(np.maximum(seen, 1) / np.maximum(context, 1)), score + np.where(longer, np.log(BACKOFF), 0))
+        return np.bincount(self.text[scored], score, len(self.lengths))
+
+
+def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", order: int = ORDER) -> DataFrame:
     """``(key, n_words, log_score, mean_log_score)`` of every row of ``docs``.
 
     ``log_score`` sums the natural logarithms of the words' scores; a word that no other document holds
     counts as half an occurrence. Null texts and texts without words have the sum 0 and a null mean.
-    Repeated rows count as documents of their own. ``least_share`` moves work between lookups and joins
-    and changes no score.
+    Repeated rows count as documents of their own. ``order`` is the longest run of words that is counted.
     """
-    context = docs.sparkSession.sparkContext
-    texts = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    word_counts = _count_keys(texts, lambda word, text: word, "word-counts")
-    pair_counts = _count_keys(texts, lambda word, text: word_pairs(word, text)[1], "pair-counts")
-    total = texts.select(F.sum(F.regexp_count("text", F.lit("[^\\x20\\x09-\\x0D]+"))).alias("n")).first()["n"] or 0
-    least = max(least_share * total, 2)
-    frequent = context.broadcast((Counts(word_counts, least), Counts(pair_counts, least)))
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shards = _shards(docs, key, text)
+    total = shards.agg(F.sum("n_words")).first()[0] or 0
+
+    def keys_of(shard: dict) -> tuple[np.ndarray, np.ndarray]:
+        runs = Runs(shard, order)
+        return runs.keys, runs.counts
+
+    answered, totals = with_totals(shards, keys_of, total * order)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, data, bounds in text_slices(batch.column("text")):
-                lengths, scores, rows = _explode(*frequent.value, total, data, bounds)
-                hashes = batch.column("text_hash")[row:end]
-                yield pa.record_batch({**rows, "text": hashes.take(rows["text"])})
-                # A row of its own carries what is known of a text; its negative pair meets no count.
-                none = pa.nulls(end - row, pa.int64())
-                own = pa.array(-1 - (hashes.to_numpy() & np.int64(2**62 - 1)))
-                yield pa.record_batch([hashes, own, pa.array(lengths.astype(np.int32)), pa.array(scores), none, none, none.cast(pa.int32()), none.cast(pa.int32())],
-                                      names=list(rows))
-
-    exploded = texts.mapInArrow(explode, "text long, pair long, times int, gain double, first long, second long, own_first int, own_second int")
-    joined = exploded.join(pair_counts.where(F.col("count") < least).withColumnRenamed("key", "pair"), "pair", "left")
-    whole, seen = F.col("pair") < 0, F.coalesce(F.col("count") > F.col("times"), F.lit(False))
-    gain = F.when(whole, F.col("gain")).when(seen, F.col("gain") + F.col("times") * F.log(F.col("count") - F.col("times"))).otherwise(0.0)
-    found = stored(
-        joined.groupBy("text", F.when(seen, F.col("first")).otherwise(F.col("second")).alias("word")).agg(
-            F.sum(gain).alias("score"), F.count_if(whole).alias("copies"), F.sum(F.when(whole, F.col("times"))).alias("n_words"),
-            F.sum(F.when(seen, -F.col("times")).otherwise(F.col("times"))).alias("times"),
-            F.max(F.when(seen, F.col("own_first")).otherwise(F.col("own_second"))).alias("own")), "scores")
-    rare = found.where("word IS NOT NULL").join(word_counts.where(F.col("count") < least).withColumnRenamed("key", "word"), "word", "left")
-    others = F.greatest(F.coalesce("count", F.lit(0)) - F.col("own"), F.lit(0.5))
-    rare = rare.withColumn("score", F.col("score") + F.col("times") * F.log(others)).select("text", "score", "copies", "n_words")
-    # Equal texts have equal scores; each copy has added its own.
-    scores = found.where("word IS NULL").select("text", "score", "copies", "n_words").union(rare).groupBy("text").agg(
-        (F.sum("n_words") / F.sum("copies")).cast("long").alias("n_words"), (F.sum("score") / F.sum("copies")).alias("log_score"))
-    named = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text")).join(scores, "text")
+            for row in range(batch.num_rows):
+                shard = {name: batch.column(name)[row] for name in batch.schema.names}
+                runs = Runs(shard, order)
+                yield pa.record_batch([shard["keys"].values, pa.array(runs.lengths), pa.array(runs.scores(totals(runs.keys, shard["answers"]), total).astype(float))],
+                                      ["key", "n_words", "log_score"])
+
+    scored = answered.mapInArrow(score, f"key {docs.schema[key].dataType.simpleString()}, n_words long, log_score double")
     mean = F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))
-    return named.select(F.col("key").alias(key), "n_words", "log_score", mean.alias("mean_log_score"))
+    return scored.select(F.col("key").alias(key), "n_words", "log_score", mean.alias("mean_log_score"))
