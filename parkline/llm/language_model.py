@@ -24,7 +24,9 @@ from parkline.llm.words import Words, mix, text_slices, window_hashes
 
 BACKOFF = 0.4
 ORDER = 3
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 1 << 23
+#: Of so many runs of words, one shares its count with another.
+SHARED = 1 << 20
 START = np.uint64(0x2545F4914F6CDD1D)
 
 
@@ -37,10 +39,13 @@ def _shards(docs: DataFrame, key: str, text: str) -> DataFrame:
         for batch in batches:
             for row, end, data, bounds in text_slices(batch.column("text"), SHARD_BYTES):
                 words = Words(data, bounds)
-                distinct, ids = np.unique(words.hashes(), return_inverse=True)
+                distinct, ids, counts = np.unique(words.hashes(), return_inverse=True, return_counts=True)
+                # Frequent words get low numbers, which compress best.
+                order = np.argsort(-counts, kind="stable")
+                ids = np.argsort(order)[ids]
                 keys = pa.ListArray.from_arrays(pa.array([0, end - row], pa.int32()), batch.column("key")[row:end])
                 yield pa.record_batch([batch.column("row")[row : row + 1], keys, pa.array([len(ids)], pa.int64()), pa.array([compressed(words.counts)], pa.binary()),
-                                       pa.array([distinct.astype("<u8").tobytes()], pa.binary()), pa.array([compressed(ids)], pa.binary())],
+                                       pa.array([distinct[order].astype("<u8").tobytes()], pa.binary()), pa.array([compressed(ids)], pa.binary())],
                                       ["shard", "keys", "n_words", "lengths", "words", "ids"])
 
     return stored(texts.mapInArrow(gather, f"shard long, keys array<{kind}>, n_words long, lengths binary, words binary, ids binary"), "word-shards")
@@ -107,14 +112,15 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", or
         runs = Runs(shard, order)
         return runs.keys, runs.counts
 
-    answered, totals = with_totals(shards, keys_of, total * order)
+    n_keys = max(total * order, 1)
+    answered, totals = with_totals(shards, keys_of, n_keys, min(64, (n_keys * SHARED).bit_length()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 shard = {name: batch.column(name)[row] for name in batch.schema.names}
                 runs = Runs(shard, order)
-                yield pa.record_batch([shard["keys"].values, pa.array(runs.lengths), pa.array(runs.scores(totals(runs.keys, shard["answers"]), total).astype(float))],
+                yield pa.record_batch([shard["keys"].values, pa.array(runs.lengths), pa.array(runs.scores(totals(runs.keys, shard["answers"])[0], total).astype(float))],
                                       ["key", "n_words", "log_score"])
 
     scored = answered.mapInArrow(score, f"key {docs.schema[key].dataType.simpleString()}, n_words long, log_score double")

@@ -2,7 +2,7 @@
 
 Both tokenizers encode every text with a space in front of it. Where tokens of both end at the same byte
 and both go on with a token that begins with a space, the text is cut into windows. A window's alignment
-depends on its ids alone, so it is worked out once for each pair of id tuples. Within a window, tokens that
+depends on its ids alone, so it is worked out once for both sides' ids and then looked up. Within a window, tokens that
 end together are linked, and the tokens up to a link form a group.
 
 Texts that are null or empty, and texts whose tokens do not spell them out (a tokenizer may replace
@@ -34,6 +34,15 @@ _SPACE, _NEWLINE = 32, 10
 _vocabularies: dict[str, Vocabulary] = {}
 
 
+class Shapes:
+    """How many bytes each of a tokenizer's ids stands for, and whether they begin with a space."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.size = len(tokens)
+        self.lengths = np.array([*map(len, tokens), 0])
+        self.spaced = np.array([*(t[:1] == b" " for t in tokens), False])
+
+
 class Vocabulary:
     """A tokenizer's ids: the bytes of each, and an encoder for texts that begin with a space.
 
@@ -41,9 +50,7 @@ class Vocabulary:
     """
 
     def __init__(self, tokens: list[bytes], encode_pieces, cut=None):
-        self.size = len(tokens)
-        self.lengths = np.array([*map(len, tokens), 0])
-        self.spaced = np.array([*(t[:1] == b" " for t in tokens), False])
+        self.size, self.shapes = len(tokens), Shapes(tokens)
 
         def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
             found = [ids if b"".join([tokens[i] for i in ids]) == piece.encode() else [self.size] for piece, ids in zip(pieces, encode_pieces(pieces))]
@@ -102,14 +109,22 @@ def piece_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(tokens, encode, cut)
 
 
+def read_vocabulary(path: str) -> Vocabulary:
+    return byte_level_vocabulary(path) if path.endswith(".json") else piece_vocabulary(path)
+
+
 def _vocabulary(name: str) -> Vocabulary:
     """The vocabulary in a file that Spark has brought to this machine, read once by each worker."""
     if name not in _vocabularies:
-        read = byte_level_vocabulary if name.endswith(".json") else piece_vocabulary
-        _vocabularies[name] = read(SparkFiles.get(name))
+        _vocabularies[name] = read_vocabulary(SparkFiles.get(name))
     return _vocabularies[name]
 
 
+def _forget_vocabularies() -> None:
+    """Free what this worker keeps for encoding; the work that follows needs only the ids' shapes."""
+    _vocabularies.clear()
+
+
 def _packed(ids: np.ndarray, cuts: np.ndarray) -> pa.Array:
     """One binary value for each text: its ids, little-endian, 32 bits each."""
     ids = ids.astype("<i4")
@@ -161,7 +176,7 @@ def encode_twice(docs: DataFrame, first: str, second: str, text: str = "text", c
 class Links:
     """Tokens of both sides that end at the same byte, in a run of texts that all tokens spell out."""
 
-    def __init__(self, sides: tuple[Vocabulary, Vocabulary], batch: pa.RecordBatch):
+    def __init__(self, sides: tuple[Shapes, Shapes], batch: pa.RecordBatch):
         (self.a, self.cuts_a), (self.b, self.cuts_b) = (_unpacked(batch.column(name)) for name in ("first_ids", "second_ids"))
         ends = [np.cumsum(side.lengths[ids]) for side, ids in zip(sides, (self.a, self.b))]
         marks = [np.zeros(int(ends[0][-1]) + 1 if len(ends[0]) else 1, bool) for _ in ends]
@@ -180,33 +195,44 @@ def _window_keys(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, starts) * powers(_INVERSE, len(ids))[starts]
 
 
-def group_texts(links: Links, known: dict[tuple[bytes, bytes], bytes]) -> list[bytes]:
-    """Each text's groups as ``a1,a2|b1;a3|b2,b3``. ``known`` holds the windows aligned before, by their ids."""
-    if not len(links.anchors):
-        return [b""] * (len(links.cuts) - 1)
-    last_a, last_b = links.at_a[links.anchors], links.at_b[links.anchors]
-    begin_a, begin_b = np.append(0, last_a[:-1] + 1), np.append(0, last_b[:-1] + 1)
-    keys = mix(_window_keys(links.a, begin_a)) + _window_keys(links.b, begin_b)
-    _, sample, which = np.unique(keys, return_index=True, return_inverse=True)
-    first = np.append(0, links.anchors[:-1] + 1)
-    if len(known) > ALIGNMENTS_KEPT:
-        known.clear()
-    texts = np.empty(len(sample), object)
-    a, b = links.a.astype("<i4").tobytes(), links.b.astype("<i4").tobytes()
-    spans = zip(begin_a[sample].tolist(), last_a[sample].tolist(), begin_b[sample].tolist(), last_b[sample].tolist(), first[sample].tolist(), links.anchors[sample].tolist())
-    for k, (from_a, to_a, from_b, to_b, link, anchor) in enumerate(spans):
-        ids = a[4 * from_a : 4 * to_a + 4], b[4 * from_b : 4 * to_b + 4]
-        if (text := known.get(ids)) is None:
+class Alignments:
+    """The groups of the windows seen so far, as ``a1,a2|b1;a3|b2,b3``, by a hash of both sides' ids."""
+
+    def __init__(self):
+        self.keys, self.groups = np.zeros(0, np.uint64), np.zeros(0, object)
+
+    def of(self, links: Links) -> list[bytes]:
+        """Each text's groups."""
+        if not len(links.anchors):
+            return [b""] * (len(links.cuts) - 1)
+        last = links.at_a[links.anchors], links.at_b[links.anchors]
+        begin = [np.append(0, side[:-1] + 1) for side in last]
+        keys, sample, which = np.unique(mix(_window_keys(links.a, begin[0])) + _window_keys(links.b, begin[1]), return_index=True, return_inverse=True)
+        if len(self.keys) > ALIGNMENTS_KEPT:
+            self.__init__()
+        at = np.searchsorted(self.keys, keys)
+        new = np.flatnonzero(np.append(self.keys, np.uint64(0))[at] != keys) if len(self.keys) else np.arange(len(keys))
+        if len(new):
+            first = np.append(0, links.anchors[:-1] + 1)
+            groups = np.empty(len(new), object)
+            groups[:] = self._work_out(links, *(part[sample[new]].tolist() for part in (begin[0], begin[1], first, links.anchors)))
+            self.keys, self.groups = np.insert(self.keys, at[new], keys[new]), np.insert(self.groups, at[new], groups)
+        # Every text ends with an anchor, since the next one begins with a space.
+        cuts = np.searchsorted(links.anchors, links.cuts).tolist()
+        groups = self.groups[np.searchsorted(self.keys, keys)][which].tolist()
+        return [b";".join(groups[a:b]) for a, b in zip(cuts, cuts[1:])]
+
+    @staticmethod
+    def _work_out(links: Links, begin_a: list[int], begin_b: list[int], first: list[int], last: list[int]) -> list[bytes]:
+        out, at_a, at_b = [], links.at_a.tolist(), links.at_b.tolist()
+        a, b = ([str(i) for i in ids.tolist()] for ids in (links.a, links.b))
+        for from_a, from_b, link, anchor in zip(begin_a, begin_b, first, last):
             groups = []
-            for end_a, end_b in zip(links.at_a[link : anchor + 1].tolist(), links.at_b[link : anchor + 1].tolist()):
-                groups.append(",".join(map(str, links.a[from_a : end_a + 1].tolist())) + "|" + ",".join(map(str, links.b[from_b : end_b + 1].tolist())))
-                from_a, from_b = end_a + 1, end_b + 1
-            text = known[ids] = ";".join(groups).encode()
-        texts[k] = text
-    # Every text ends with an anchor, since the next one begins with a space.
-    cuts = np.searchsorted(links.anchors, links.cuts).tolist()
-    texts = texts[which].tolist()
-    return [b";".join(texts[begin:end]) for begin, end in zip(cuts, cuts[1:])]
+            for k in range(link, anchor + 1):
+                groups.append(",".join(a[from_a : at_a[k] + 1]) + "|" + ",".join(b[from_b : at_b[k] + 1]))
+                from_a, from_b = at_a[k] + 1, at_b[k] + 1
+            out.append(";".join(groups).encode())
+        return out
 
 
 def align(encoded: DataFrame, first: str, second: str) -> DataFrame:
@@ -215,21 +241,22 @@ def align(encoded: DataFrame, first: str, second: str) -> DataFrame:
     ``groups`` lists the ids of either side, group by group, as ``a1,a2|b1;a3|b2,b3``; it is empty for a
     row without tokens.
     """
-    names = [os.path.basename(first), os.path.basename(second)]
+    sides = read_vocabulary(first).shapes, read_vocabulary(second).shapes
     kept = [field for field in encoded.schema if field.name not in ("first_ids", "second_ids")]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides, known = tuple(map(_vocabulary, names)), {}
+        _forget_vocabularies()
+        known = Alignments()
         for batch in _small(batches):
             links = Links(sides, batch)
             yield pa.record_batch([*(batch.column(field.name) for field in kept), *(pa.array(np.diff(cuts)) for cuts in (links.cuts_a, links.cuts_b, links.cuts)),
-                                   pa.array(group_texts(links, known), pa.binary()).cast(pa.string())], [*(field.name for field in kept), "n_a", "n_b", "n_groups", "groups"])
+                                   pa.array(known.of(links), pa.binary()).cast(pa.string())], [*(field.name for field in kept), "n_a", "n_b", "n_groups", "groups"])
 
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in kept)
     return encoded.mapInArrow(work, f"{schema}, n_a long, n_b long, n_groups long, groups string")
 
 
-def _small(batches: Iterator[pa.RecordBatch], most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+def _small(batches: Iterator[pa.RecordBatch], most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about ``most`` bytes of ids; a longer row stands alone."""
     for batch in batches:
         ends = np.cumsum([len(value.as_buffer()) if value.is_valid else 0 for value in batch.column("first_ids")])
@@ -253,11 +280,11 @@ def count_links(encoded: DataFrame, first: str, second: str, least_share: float
     has. ``least_share`` moves work between lookups and a join and changes no result.
     """
     spark = encoded.sparkSession
-    names = [os.path.basename(first), os.path.basename(second)]
+    sides = read_vocabulary(first).shapes, read_vocabulary(second).shapes
     ids = encoded.select("row", "first_ids", "second_ids")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = tuple(map(_vocabulary, names))
+        _forget_vocabularies()
         held, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in _small(batches):
             pairs, times = np.unique(_pairs(Links(sides, batch), sides[1].size), return_counts=True)
@@ -278,7 +305,7 @@ def count_links(encoded: DataFrame, first: str, second: str, least_share: float
     frequent = spark.sparkContext.broadcast((rows["pair"].to_numpy(np.int64), rows["count"].to_numpy(np.int64), rows["best"].to_numpy(bool)))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides, (known, numbers, highest) = tuple(map(_vocabulary, names)), frequent.value
+        known, numbers, highest = frequent.value
         for batch in _small(batches):
             links = Links(sides, batch)
             pairs, n = _pairs(links, sides[1].size), batch.num_rows

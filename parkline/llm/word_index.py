@@ -1,8 +1,9 @@
 """A full-text index of a sequence of word ids that is searched in both directions.
 
-Words are positive numbers and 0 separates passages. The index keeps, for the sequence and for its reverse,
-the word before each suffix in the suffixes' order. The occurrences of a phrase are an interval in either
-order; adding a word to the phrase narrows both intervals without a look at the text.
+Words are positive numbers and 0 separates passages. The index keeps the word before each suffix, in the
+suffixes' order. The occurrences of a phrase are an interval in that order, and another one in the order of
+the reversed sequence; a word in front of the phrase moves the first and narrows the second without a look
+at the text. A phrase that goes on to the right lies inside the first interval.
 """
 
 from __future__ import annotations
@@ -33,22 +34,11 @@ class Phrases:
     count: np.ndarray
 
 
-def _only_word(words: np.ndarray, low: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """The word that fills each interval, or 0 if there are several."""
-    order = np.argsort(low)
-    bounds = np.column_stack([low[order], low[order] + count[order]]).ravel()
-    words = np.append(words, 0)
-    least, most = np.minimum.reduceat(words, bounds)[::2], np.maximum.reduceat(words, bounds)[::2]
-    out = np.empty(len(low), words.dtype)
-    out[order] = np.where(least == most, least, 0)
-    return out
-
-
 class WordIndex:
     """Index of ``sequence``, which begins and ends with 0, for phrases of up to ``depth`` words."""
 
     def __init__(self, sequence: np.ndarray, depth: int):
-        self.before, self.after = words_before_suffixes(sequence, depth), words_before_suffixes(sequence[::-1], depth)
+        self.before = words_before_suffixes(sequence, depth)
         self.size = len(sequence)
         # A word's suffixes follow those of all lower words, in the order of the suffixes that they come before.
         rows = np.argsort(self.before, kind="stable")
@@ -78,8 +68,8 @@ class WordIndex:
         kept = word > 0
         return Phrases(np.column_stack([word, phrases.words[number]])[kept], low[kept], reverse_low[kept], count[kept])
 
-    def neighbours(self, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
-        """The word in front of all occurrences of each phrase, and the one after them; 0 if they differ."""
-        if not len(phrases.low):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        return _only_word(self.before, phrases.low, phrases.count), _only_word(self.after, phrases.reverse_low, phrases.count)
+
+def inside(longer: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Which of the intervals that begin at ``low``, and do not overlap, holds each interval of longer phrases."""
+    order = np.argsort(low)
+    return order[np.searchsorted(low[order], longer, "right") - 1]
