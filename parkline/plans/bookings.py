@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parkline.operators import attendance
 from parkline.operators import bookings as bk
 from parkline.session import run_folder
 from parkline.sources.tables import read_table
@@ -88,3 +89,18 @@ def booking_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
 def daily_booking_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per request day: requests, accepted, refused, invalid and seats granted."""
     return bk.daily_report(_decisions(spark, folder))
+
+
+def peak_attendance_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """For each opening day, the most seats in use at one moment, and when."""
+    return attendance.peak_attendance(read_table(spark, folder, "sessions"), read_table(spark, folder, "bookings"))
+
+
+def account_booking_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of sessions at overlapping times that one account has booked."""
+    return attendance.booking_overlaps(read_table(spark, folder, "bookings"), read_table(spark, folder, "sessions"))
+
+
+def attractions_booked_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of attractions that the same accounts book."""
+    return attendance.booked_together(read_table(spark, folder, "bookings"), read_table(spark, folder, "sessions"))

@@ -9,10 +9,15 @@ cannot disagree.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parkline.operators import changes as ch
+from parkline.operators import index_sync
+from parkline.operators.index import term_frequencies
 from parkline.operators.replay import apply_admin_forms
+from parkline.plans.catalogue import attraction_documents
 from parkline.session import checkpoint_root, run_folder
+from parkline.sources import index_store as st
 from parkline.sources.tables import read_table
 
 
@@ -98,3 +103,29 @@ def replay_admin_changes(spark: SparkSession, folder: str, out: str | None = Non
     sessions.write.parquet(f"{out}/sessions")
     outcomes.write.parquet(f"{out}/outcomes")
     return spark.read.parquet(f"{out}/outcomes")
+
+
+def sync_catalogue_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply all attraction forms, bring the search index in line, and return the postings that changed.
+
+    Writes the new attractions table and publishes the updated index below ``out``. An attraction made by a
+    form is named by the form's ``request_id``, any other by its own id.
+    """
+    out = out or run_folder(spark, "sync_catalogue_index")
+    forms, old = read_table(spark, folder, "attraction_forms"), read_table(spark, folder, "attractions")
+    index = st.publish_index(spark, f"{out}/index", term_frequencies(attraction_documents(old)))
+    _, edited = ch.update_attractions(forms, old)
+    deletes, _ = ch.delete_attractions(forms, old, read_table(spark, folder, "sessions"))
+    gone = deletes.where(F.col("outcome") == ch.DELETED).select(F.col("attraction_id").alias("id"))
+    _, grown = ch.insert_attractions(forms, old)
+    created = grown.join(old.select("id"), "id", "left_anti")
+    edited.join(gone, "id", "left_anti").select(*ch.ATTRACTION_TABLE).unionByName(created.select(*ch.ATTRACTION_TABLE)).write.parquet(f"{out}/attractions")
+    new = spark.read.schema(old.select(*ch.ATTRACTION_TABLE).schema).parquet(f"{out}/attractions")
+    index_sync.changed_documents(attraction_documents(old), attraction_documents(new)).write.parquet(f"{out}/changed-documents")
+    changed = spark.read.schema("doc_id long, old_text string, new_text string").parquet(f"{out}/changed-documents")
+    st.publish_index(spark, f"{out}/index", index_sync.updated_postings(index, changed))
+    base = F.coalesce(old.agg(F.max("id")).scalar(), F.lit(0))  # ids of new attractions begin here
+    made = F.col("doc_id") > base
+    return index_sync.changed_postings(changed).select(
+        F.when(made, "created").otherwise("existing").alias("kind"), F.when(made, F.col("doc_id") - base).otherwise(F.col("doc_id")).alias("id"),
+        "term", "old_freq", "new_freq")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from parkline.operators import index as ix
 from parkline.operators import search as se
+from parkline.operators.ranking import rank_matches
 from parkline.session import checkpoint_root
 from parkline.sources.tables import read_table
 
@@ -113,3 +114,10 @@ def search_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
 def top_queries(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The most frequent logged query forms."""
     return se.top_queries(read_table(spark, folder, "request_log").select("query"), k)
+
+
+def rank_search_results(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
+    """The first page of every distinct logged query, best match first."""
+    log = read_table(spark, folder, "request_log").select("query")
+    checkpoint_root(spark)
+    return rank_matches(corpus_postings(spark, folder).checkpoint(eager=True), log, k)

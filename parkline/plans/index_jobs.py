@@ -14,6 +14,7 @@ from parkline.operators import files as fl
 from parkline.operators import index as ix
 from parkline.plans.catalogue import attraction_documents
 from parkline.session import run_folder
+from parkline.sources import files
 from parkline.sources import index_store as st
 from parkline.sources.tables import read_table
 
@@ -63,19 +64,57 @@ def index_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def save_index_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Export the corpus postings as JSON lines; return each written line with its term."""
-    out = out or f"{run_folder(spark, 'export')}/json"
-    st.save_json(ix.term_frequencies(ix.corpus_documents(_corpus(spark, folder))), out)
-    lines = spark.read.text(out)
-    term = F.map_keys(F.from_json("value", st.JSON_POSTINGS))[0]
-    return lines.select(term.alias("term"), F.col("value").alias("line"))
+    """Export the corpus postings as JSON lines; return each written line with its term.
+
+    The export replaces the one written to ``out`` before.
+    """
+    export = st.export_json(ix.term_frequencies(ix.corpus_documents(_corpus(spark, folder))),
+                            out or run_folder(spark, "export"))
+    lines = spark.read.text(export)
+    name = F.regexp_extract("value", rf"(?s)\A\{{({st.JSON_STRING})", 1)
+    return lines.select(F.from_json(F.concat(F.lit('{"t":'), name, F.lit("}")), "t string")["t"].alias("term"),
+                        F.col("value").alias("line"))
+
 
+def load_index_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Export the corpus postings as JSON lines, then import them as the index stored at ``out``."""
+    out = out or run_folder(spark, "loaded-index")
+    export = st.export_json(ix.term_frequencies(ix.corpus_documents(_corpus(spark, folder))), f"{out}/export")
+    return st.publish_index(spark, f"{out}/index", st.load_json(spark, export))
+
+
+def restore_index(spark: SparkSession, root: str, export: str, attractions: DataFrame) -> DataFrame:
+    """Replace the index at ``root`` by the saved ``export``, then add the attractions' postings.
+
+    Nothing of the old index is kept.  An export that is missing or damaged fails before anything is
+    replaced.  The manifest of tracked files is no part of the index and stays as it is.
+    """
+    restored = st.publish_index(spark, root, st.load_json(spark, export))
+    return st.publish_index(spark, root, fl.upsert_merge(restored, ix.term_frequencies(attraction_documents(attractions))))
 
-def load_index_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the corpus postings as JSON lines, then import them as the current index."""
-    out = f"{run_folder(spark, 'export')}/json"
-    st.save_json(ix.term_frequencies(ix.corpus_documents(_corpus(spark, folder))), out)
-    return st.load_json(spark, out)
+
+def restore_saved_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Recover the search index of files and catalogue from a JSON export.
+
+    The export is that of the indexed corpus; the stored index has taken in changed files since.
+    """
+    out = out or run_folder(spark, "restored-index")
+    build_store(_corpus(spark, folder), f"{out}/corpus")
+    indexed = stored_postings(spark, f"{out}/corpus")
+    export = st.export_json(indexed, f"{out}/export")
+    st.publish_index(spark, f"{out}/index", fl.reindex_versions(indexed, read_table(spark, folder, "file_versions")))
+    return restore_index(spark, f"{out}/index", export, read_table(spark, folder, "attractions"))
+
+
+def index_text_folder(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Index every readable file at any depth below ``root``, store postings and manifest, return the postings.
+
+    Document ids come from paths relative to ``root``, so a moved folder keeps them.
+    """
+    found = files.read_tree(spark, root)
+    out = out or run_folder(spark, "folder-index")
+    found.write.parquet(f"{out}/files")  # each file is read once
+    return stored_postings(spark, build_store(spark.read.parquet(f"{out}/files"), f"{out}/index"))
 
 
 def dump_index(spark: SparkSession, folder: str) -> DataFrame:

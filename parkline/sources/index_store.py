@@ -25,12 +25,12 @@ from pyspark.sql import types as T
 from parkline.functions.text import distinct_tokens
 from parkline.operators.index import POSTINGS_SCHEMA
 from parkline.operators.search import search_all_terms
+from parkline.sources import versions
 
 INDEX_BUCKETS = 64
 STORED_SCHEMA = T.StructType(POSTINGS_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
 MANIFEST_SCHEMA = T.StructType([T.StructField("path", T.StringType()),
                                 T.StructField("mtime", T.TimestampType())])
-JSON_POSTINGS = "map<string, array<struct<docId: bigint, freq: bigint>>>"
 
 
 def term_bucket(term, buckets: int = INDEX_BUCKETS) -> Column:
@@ -111,12 +111,65 @@ def json_lines(postings: DataFrame) -> DataFrame:
     return lists.select("term", F.to_json(F.create_map(F.col("term"), entries)).alias("line"))
 
 
-def save_json(postings: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write the index as JSON lines, one object per term, to the folder ``path``.
+def save_json(postings: DataFrame, path: str) -> None:
+    """Write the index as JSON lines, one object per term, to the new folder ``path``."""
+    json_lines(postings).select("line").write.text(path)
 
-    An earlier export there is replaced only with ``mode="overwrite"``.
+
+def export_json(postings: DataFrame, root: str) -> str:
+    """Write a JSON export that replaces any earlier one at ``root``; returns its folder.
+
+    Until it is complete, the earlier export stays the current one.
+    """
+    out = versions.new_folder(root)
+    save_json(postings, out)
+    versions.publish(postings.sparkSession, root, out)
+    return out
+
+
+def publish_index(spark: SparkSession, root: str, postings: DataFrame) -> DataFrame:
+    """Replace the index at ``root`` by ``postings`` in one step, and return it as stored.
+
+    ``postings`` may read the current index.  If they cannot be computed, as for a damaged export, the
+    current index stays.
+    """
+    out = versions.new_folder(root)
+    write_postings(postings, out)
+    versions.publish(spark, root, out)
+    return current_index(spark, root)
+
+
+def current_index(spark: SparkSession, root: str) -> DataFrame:
+    """``(term, doc_id, freq)`` of the index published last at ``root``."""
+    return read_postings(spark, versions.current(spark, root)).select("term", "doc_id", "freq")
+
+
+# A JSON string (possessive, so that long ones cost no stack), and a member from term to postings.
+JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+JSON_MEMBER = rf"(?s){JSON_STRING}\s*+:\s*+\[[^\]]*+\]"
+_STRICT = {"mode": "FAILFAST"}
+
+
+def parse_json_terms(text: DataFrame) -> DataFrame:
+    """``(term, plist)`` of the JSON objects from term to postings in ``text.value``.
+
+    Terms may be of any length: they are cut out as strings first, since JSON parsers bound the length of
+    member names.  Text that is no such object, as a damaged or cut-off line, raises an error; ``null`` and
+    blank text hold nothing.
     """
-    json_lines(postings).select("line").write.mode(mode).text(path)
+    rest = F.regexp_replace("value", JSON_MEMBER, "@")
+    whole = rest.rlike(r"\A\s*\{\s*(@\s*(,\s*@\s*)*+)?\}\s*\z") | rest.rlike(r"\A\s*(null)?\s*\z")
+    shown = F.concat(F.lit("not a JSON object from term to postings: "), F.substring("value", 1, 80))
+    members = F.when(whole, F.regexp_extract_all("value", F.lit(JSON_MEMBER), 0)).otherwise(F.raise_error(shown))
+    member = text.select(F.explode(members).alias("m")).select(
+        "m", F.regexp_extract("m", rf"(?s)\A({JSON_STRING})", 1).alias("name"))
+    term = F.from_json(F.concat(F.lit('{"t":'), F.col("name"), F.lit("}")), "t string", _STRICT)["t"]
+    postings = F.regexp_replace(F.expr("substring(m, length(name) + 1)"), r"\A\s*:\s*", "")
+    parsed = member.select(term.alias("term"), F.from_json(postings, "array<struct<docId: bigint, freq: bigint>>",
+                                                           _STRICT).alias("plist"))
+    missing = F.exists("plist", lambda p: p["docId"].isNull() | p["freq"].isNull())
+    return parsed.select("term", F.when(missing, F.raise_error(F.lit("a posting lacks its document or count")))
+                         .otherwise(F.col("plist")).alias("plist"))
 
 
 def load_json(spark: SparkSession, path: str, form: str = "lines") -> DataFrame:
@@ -133,12 +186,7 @@ def load_json(spark: SparkSession, path: str, form: str = "lines") -> DataFrame:
         text = spark.read.text(path, wholetext=True)
     else:
         raise ValueError(f"unknown JSON form {form!r}")
-    found = F.from_json("value", JSON_POSTINGS)
-    unreadable = found.isNull() & ~F.trim("value").isin("", "null")
-    shown = F.concat(F.lit("not a JSON object from term to postings: "), F.substring("value", 1, 80))
-    parsed = text.select(F.when(unreadable, F.raise_error(shown)).otherwise(found).alias("m"))
-    entries = parsed.select(F.explode("m").alias("term", "plist"))
-    return entries.select("term", F.inline("plist")).select(
+    return parse_json_terms(text).select("term", F.inline("plist")).select(
         "term", F.col("docId").alias("doc_id"), "freq")
 
 

@@ -78,10 +78,10 @@ def catalogue_query(spark: SparkSession, forms: DataFrame, root: str, start: dic
 
 def current_tables(spark: SparkSession, root: str, start: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """The attractions and sessions after the last committed batch."""
-    return _tables(spark, commits.last_folder(spark, root), start)
+    return _tables(spark, commits.last_folder(spark, root, f"{root}/checkpoint"), start)
 
 
 def run_catalogue(spark: SparkSession, forms: DataFrame, root: str, start: dict[str, DataFrame]) -> DataFrame:
     """Replay everything available now; return the outcomes of every form so far."""
     run_available(catalogue_query(spark, forms, root, start), f"{root}/checkpoint")
-    return spark.read.parquet(*[f"{f}/outcomes" for f in commits.committed(spark, root).values()])
+    return spark.read.parquet(*[f"{f}/outcomes" for f in commits.committed(spark, root, f"{root}/checkpoint").values()])

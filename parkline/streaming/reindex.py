@@ -101,7 +101,7 @@ def replace_batch(spark: SparkSession, batch: DataFrame, batch_id: int, chain: c
 
 def current_index(spark: SparkSession, root: str, base: str) -> DataFrame:
     """The index after the last committed batch (the starting index before any)."""
-    last = commits.last_folder(spark, root)
+    last = commits.last_folder(spark, root, f"{root}/checkpoint")
     path = f"{base}/postings" if last is None else f"{last}/index"
     return st.read_postings(spark, path).select("term", "doc_id", "freq")
 

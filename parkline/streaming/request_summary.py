@@ -30,7 +30,7 @@ def summary_query(spark: SparkSession, log_stream: DataFrame, out: str):
 def run_summary(spark: SparkSession, log_stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Process everything available now; return the summary of the last batch."""
     run_available(summary_query(spark, log_stream, out), checkpoint)
-    return spark.read.parquet(commits.last_folder(spark, out))
+    return spark.read.parquet(commits.last_folder(spark, out, checkpoint))
 
 
 HOURLY_SCHEMA = "hour timestamp_ntz, total bigint, answered bigint, slow bigint, mean_latency_s double"
@@ -64,4 +64,4 @@ def hourly_query(spark: SparkSession, log_stream: DataFrame, out: str):
 def run_hourly(spark: SparkSession, log_stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Process everything available now; return the per-hour table of the last batch."""
     run_available(hourly_query(spark, log_stream, out), checkpoint)
-    return spark.read.schema(HOURLY_SCHEMA).parquet(commits.last_folder(spark, out))
+    return spark.read.schema(HOURLY_SCHEMA).parquet(commits.last_folder(spark, out, checkpoint))

@@ -8,7 +8,8 @@ from parkline.operators import bookings as bk
 from parkline.plans import bookings, reference_sql
 from compare import assert_matches_sql, assert_same_rows, spark_rows
 
-SQL_CHECKED = ["validate_booking_requests", "distinct_booking_requests"]
+SQL_CHECKED = ["validate_booking_requests", "distinct_booking_requests", "peak_attendance_daily",
+               "account_booking_overlaps", "attractions_booked_together"]
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)

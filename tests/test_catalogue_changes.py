@@ -8,7 +8,8 @@ from parkline.operators import changes as ch
 from parkline.plans import catalogue_changes, reference_sql
 from compare import assert_matches_sql, assert_same_rows, spark_rows
 
-SQL_CHECKED = ["validate_attractions", "delete_attractions", "delete_sessions", "check_constraints"]
+SQL_CHECKED = ["validate_attractions", "delete_attractions", "delete_sessions", "check_constraints",
+               "sync_catalogue_index"]
 
 ATTR_FORMS = ("request_id bigint, ts timestamp_ntz, action string, attraction_id bigint, name string, "
               "description string, availability string, max_seats string")

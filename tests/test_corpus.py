@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from parkline.operators import index as ix
 from parkline.operators import search as se
 from parkline.plans import corpus, reference_sql
+from conftest import duck_for
 from compare import assert_matches_sql, spark_rows
 
 SQL_CHECKED = ["term_frequencies", "tokenize_corpus", "assign_document_ids", "scan_text_files",
@@ -114,3 +115,7 @@ def test_search_filters_before_postings_are_shuffled(spark, small_dir):
     plan = corpus.search_all_terms(spark, small_dir, "the movie")._jdf.queryExecution().optimizedPlan().toString()
     aggregate, semi_join = plan.rindex("Aggregate [term"), plan.index("LeftSemi")
     assert aggregate < semi_join and "Repartition" not in plan
+
+
+def test_ranked_results_match_reference_sql(spark, small_dir):
+    assert_matches_sql(corpus.rank_search_results(spark, small_dir), duck_for(small_dir), reference_sql("rank_search_results"))

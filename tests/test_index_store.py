@@ -22,7 +22,7 @@ from compare import assert_matches_sql, assert_same_rows, spark_rows
 SQL_CHECKED = ["build_index_from_files", "clear_index", "dump_index", "index_catalogue",
                "changed_files", "list_directory", "filter_sequence_range", "upsert_postings",
                "upsert_postings_replace", "refresh_index_from_listing", "load_index_json",
-               "refreshed_manifest", "refresh_changed_postings"]
+               "refreshed_manifest", "refresh_changed_postings", "restore_saved_index"]
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)
