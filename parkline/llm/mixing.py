@@ -99,7 +99,7 @@ def mix_sources(docs: DataFrame, sources: Column, size: Column, identity: Column
     """``docs`` with ``size`` and ``repeats`` (how often the mix holds each), and ``(source, source_size, target)``.
 
     ``sources`` is an array of the names a document belongs to; null is a source, and a document with no
-    source is not taken. Documents equal in ``identity`` are taken alike. The mix is as large as ``docs``.
+    source is not taken. ``size`` and ``repeats`` replace columns of the same names. Documents equal in ``identity`` are taken alike. The mix is as large as ``docs``.
     A set of sources has one row on the driver; more than ``MOST_SETS`` sets raise an error.
     """
     spark = docs.sparkSession
@@ -124,4 +124,4 @@ def mix_sources(docs: DataFrame, sources: Column, size: Column, identity: Column
     once_more = (F.col("_share") <= F.col("_limit")) | F.array_contains("_extra", F.col("_share"))
     mixed = sized.join(F.broadcast(picked), "_sources", "left").withColumn("repeats", F.coalesce(F.col("_whole") + once_more.cast("long"), F.lit(0)))
     quotas = spark.createDataFrame([(name, totals[name], targets[name]) for name in totals], "source string, source_size long, target double")
-    return mixed.select(*docs.columns, "size", "repeats"), quotas
+    return mixed.select(*[name for name in docs.columns if name not in ("size", "repeats")], "size", "repeats"), quotas

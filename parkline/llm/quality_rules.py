@@ -58,8 +58,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
     ``n_words``; ``word_chars``, their characters; ``n_symbols``; ``n_stop_words``; ``n_lines``, lines
     with a word; ``n_dup_lines``, those equal to an earlier one; ``n_repeat_words``, words in windows of
-    three words that occur twice or more in the text.
+    three words that occur twice or more in the text. They replace columns of the same names.
     """
+    names = ("n_words", "word_chars", "n_symbols", "n_stop_words", "n_lines", "n_dup_lines", "n_repeat_words")
     blank = "[\\x20\\x09-\\x0D]+"
     whole = F.coalesce(F.col(text), F.lit(""))
     return (
@@ -78,7 +79,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("_found", F.expr(
             "array_distinct(flatten(transform(_again, k -> array(int(get(_order, k) % size(_order)), int(get(_order, k - 1) % size(_order))))))"))
         # A filter on the counts is applied to them, not moved below and worked out again from the text.
-        .select(*docs.columns, F.inline(F.array(F.struct(
+        .select(*[name for name in docs.columns if name not in names], F.inline(F.array(F.struct(
             F.size("_words").cast("long").alias("n_words"),
             F.length(F.translate(whole, BLANKS, "")).cast("long").alias("word_chars"),
             (F.length(whole) - F.length(F.translate(whole, SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -92,7 +93,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def apply_rules(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with the measured counts, ``base_failed``, ``kept`` and ``broken``, the names of the rules broken."""
+    """``docs`` with the measured counts, ``base_failed``, ``kept`` and ``broken``, the names of the rules broken.
+
+    These replace columns of the same names; all others stay.
+    """
     every = (*BASE_RULES, *rules)
     broken = F.filter(F.array(*[F.when(rule.broken(), F.lit(rule.name)) for rule in every]), lambda name: name.isNotNull())
     base = F.lit(False)

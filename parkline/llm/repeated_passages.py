@@ -66,8 +66,10 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "do
     """``docs`` with ``n_words``, ``n_removed`` and ``kept_text``, the words left, joined by single spaces.
 
     Every word in a run of ``window`` words that also starts anywhere else, in the same text too, is
-    removed. Null texts have no words; rows that are equal in ``key`` and text repeat each other.
+    removed. Null texts have no words; rows that are equal in ``key`` and text repeat each other. The new
+    columns replace those of the same names; all others stay.
     """
+    docs = docs.drop(*{"n_words", "n_removed", "kept_text"} - {text, key})
     short, names = window - PERIOD + 1, docs.columns
     if short < 1:
         raise ValueError(f"a window has at least {PERIOD} words")

@@ -103,6 +103,7 @@ def find_secrets(docs: DataFrame, text: str = "text", patterns: tuple[Pattern, .
     """``docs`` with ``secrets``: ``(start, end, kind)`` of each one found, by start, then in the order of the kinds.
 
     A random run that lies within one found before it is not reported again; one that reaches beyond it is.
+    A null text has none. ``secrets`` replaces a column of that name; all others stay.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     found: dict[str, Column] = {}
