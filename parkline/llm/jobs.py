@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkline.llm import byte_pairs, language_model, mixing, near_duplicates, packing, phrases, quality_classifier, quality_rules, repeated_passages, secrets, token_alignment, token_files, vector_search
-from parkline.llm.storing import stored
+from parkline.llm.storing import sent_if_small, stored
 from parkline.session import checkpoint_root
 from parkline.sources.tables import read_table
 
@@ -66,7 +66,7 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Mix the documents' sources by weights 5, 2, 1 and give the words taken of each document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
     mixed, quotas = mixing.mix_sources(docs, F.array("source"), count_words(), F.col("doc_id"))
-    return mixed.join(F.broadcast(quotas), mixed["source"].eqNullSafe(quotas["source"])).select(
+    return mixed.join(sent_if_small(quotas), mixed["source"].eqNullSafe(quotas["source"])).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
 
 

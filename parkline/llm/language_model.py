@@ -26,7 +26,9 @@ BACKOFF = 0.4
 ORDER = 3
 SHARD_BYTES = 1 << 23
 #: Of so many runs of words, one shares its count with another.
-SHARED = 1 << 20
+SHARED = 1 << 16
+#: Bytes by which words are told apart.
+WORD_BYTES = 6
 START = np.uint64(0x2545F4914F6CDD1D)
 
 
@@ -45,7 +47,7 @@ def _shards(docs: DataFrame, key: str, text: str) -> DataFrame:
                 ids = np.argsort(order)[ids]
                 keys = pa.ListArray.from_arrays(pa.array([0, end - row], pa.int32()), batch.column("key")[row:end])
                 yield pa.record_batch([batch.column("row")[row : row + 1], keys, pa.array([len(ids)], pa.int64()), pa.array([compressed(words.counts)], pa.binary()),
-                                       pa.array([distinct[order].astype("<u8").tobytes()], pa.binary()), pa.array([compressed(ids)], pa.binary())],
+                                       pa.array([compressed(distinct[order] >> np.uint64(64 - 8 * WORD_BYTES), WORD_BYTES)], pa.binary()), pa.array([compressed(ids)], pa.binary())],
                                       ["shard", "keys", "n_words", "lengths", "words", "ids"])
 
     return stored(texts.mapInArrow(gather, f"shard long, keys array<{kind}>, n_words long, lengths binary, words binary, ids binary"), "word-shards")
@@ -60,7 +62,7 @@ class Runs:
 
     def __init__(self, shard: dict, order: int):
         self.lengths = expanded(shard["lengths"].as_py()).astype(np.int64)
-        words = np.frombuffer(shard["words"].as_py(), "<u8")[expanded(shard["ids"].as_py()).astype(np.int64)]
+        words = expanded(shard["words"].as_py(), WORD_BYTES)[expanded(shard["ids"].as_py()).astype(np.int64)]
         filled = np.flatnonzero(self.lengths)
         before = (np.cumsum(self.lengths) - self.lengths)[filled]
         self.words = np.insert(words, before, START)

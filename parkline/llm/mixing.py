@@ -7,7 +7,6 @@ so nothing is repeated while unused documents can fill a target. Documents are p
 
 from __future__ import annotations
 
-import json
 from collections import deque
 from collections.abc import Sequence
 
@@ -15,7 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parkline.llm.storing import stored
+from parkline.llm.storing import sent_if_small, stored
+from parkline.operators.ordering import rank_rows
 
 #: A set's documents are dealt to so many hash values, and picked by value.
 SHARES = 1 << 16
@@ -83,7 +83,7 @@ def _pick(shares: pd.DataFrame) -> pd.DataFrame:
     """The shares of one set that are used once more: all up to a limit, and later ones that still fit."""
     shares = shares.sort_values("_share")
     room = int(shares["more"].iloc[0])
-    fits = (shares["words"].cumsum() <= room).to_numpy()
+    fits = (shares["words"].cumsum() <= room).to_numpy() & (room > 0)
     limit = int(shares["_share"][fits].max()) if fits.any() else -1
     room -= int(shares["words"][fits].sum())
     extra = []
@@ -94,34 +94,69 @@ def _pick(shares: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"_sources": [shares["_sources"].iloc[0]], "_whole": [shares["whole"].iloc[0]], "_limit": [limit], "_extra": [extra]})
 
 
+def source_targets(sizes: DataFrame, total: int, weights: Sequence[float] = (5, 2, 1), most_repeats: int = 3) -> DataFrame:
+    """``(source, source_size, target)``: :func:`target_sizes` for any number of sources.
+
+    ``sizes`` is ``(source, source_size)``. Below a common level each source gets the level times its weight,
+    and no more than ``most_repeats`` times its size; the level rises until all targets add up to ``total``.
+    """
+    ranked = rank_rows(sizes, [F.col("source").isNull(), F.col("source")], "_rank")
+    weighted = stored(ranked.withColumn("_weight", F.element_at(F.array(*map(F.lit, map(float, weights))), (F.pmod(F.col("_rank") - 1, F.lit(len(weights))) + 1).cast("int"))), "sources")
+    most, level, full_before = most_repeats * F.col("source_size"), 0.0, -1
+    while True:
+        full = level * F.col("_weight") > most
+        row = weighted.agg(F.count_if(full).alias("full"), F.sum(F.when(full, most).otherwise(0)).alias("taken"), F.sum(F.when(~full, F.col("_weight"))).alias("rest")).first()
+        if row["full"] == full_before or not row["rest"]:
+            break
+        level, full_before = (total - row["taken"]) / row["rest"], row["full"]
+    return weighted.select("source", "source_size", F.least(level * F.col("_weight"), most.cast("double")).alias("target"))
+
+
+def _routed(sets: DataFrame, quotas: DataFrame, most_repeats: int) -> list[tuple[str, int]]:
+    """The words that each set gives if it shares a source with a set of several sources."""
+    shared = sets.where("n_names > 1").select(F.explode("names").alias("name")).distinct()
+    members = sets.select("_sources", "names", "words", F.explode("names").alias("name"))
+    touched = members.join(shared, members["name"].eqNullSafe(shared["name"]), "left_semi").select("_sources", "names", "words").distinct()
+    rows = touched.orderBy("_sources").limit(MOST_SETS + 1).collect()
+    if len(rows) > MOST_SETS:
+        raise ValueError(f"more than {MOST_SETS} different sets of sources overlap")
+    if not rows:
+        return []
+    targets = quotas.join(members.join(touched.select("_sources"), "_sources", "left_semi").select("name").distinct(), F.col("source").eqNullSafe(F.col("name"))).collect()
+    order = sorted(targets, key=lambda row: (row["source"] is None, row["source"] or ""))
+    given = route([(tuple(row["names"]), row["words"]) for row in rows], {row["source"]: round(row["target"]) for row in order}, most_repeats)
+    return [(row["_sources"], words) for row, words in zip(rows, given)]
+
+
 def mix_sources(docs: DataFrame, sources: Column, size: Column, identity: Column, weights: Sequence[float] = (5, 2, 1),
                 most_repeats: int = 3, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """``docs`` with ``size`` and ``repeats`` (how often the mix holds each), and ``(source, source_size, target)``.
 
     ``sources`` is an array of the names a document belongs to; null is a source, and a document with no
-    source is not taken. ``size`` and ``repeats`` replace columns of the same names. Documents equal in ``identity`` are taken alike. The mix is as large as ``docs``.
-    A set of sources has one row on the driver; more than ``MOST_SETS`` sets raise an error.
+    source is not taken. ``size`` and ``repeats`` replace columns of the same names. Documents equal in
+    ``identity`` are taken alike. The mix is as large as ``docs``. A source whose documents belong to it
+    alone gives its target; only sets of sources that overlap are routed, with one row each on the driver,
+    where more than ``MOST_SETS`` of them raise an error.
     """
     spark = docs.sparkSession
-    sized = docs.withColumns({"size": size.cast("long"), "_sources": F.to_json(F.array_sort(F.array_distinct(sources))),
-                              "_share": F.pmod(F.xxhash64(F.lit(seed), identity), F.lit(SHARES)).cast("int")})
+    names = F.array_sort(F.array_distinct(sources))
+    sized = docs.withColumns({"size": size.cast("long"), "_sources": F.to_json(names), "_share": F.pmod(F.xxhash64(F.lit(seed), identity), F.lit(SHARES)).cast("int")})
     shares = stored(sized.groupBy("_sources", "_share").agg(F.sum("size").alias("words")), "shares")
-    rows = shares.groupBy("_sources").agg(F.sum("words").alias("words")).orderBy("_sources").limit(MOST_SETS + 1).collect()
-    if len(rows) > MOST_SETS:
-        raise ValueError(f"more than {MOST_SETS} different sets of sources")
-    sets = [(tuple(json.loads(row["_sources"] or "[]")), row["words"]) for row in rows]
-    totals: dict[str | None, int] = {}
-    for names, words in sets:
-        for name in names:
-            totals[name] = totals.get(name, 0) + words
-    targets = target_sizes(totals, sum(words for names, words in sets if names), weights, most_repeats)
-    given = route(sets, {name: round(target) for name, target in targets.items()}, most_repeats)
+    sets = shares.where("_sources IS NOT NULL").groupBy("_sources").agg(F.sum("words").alias("words"))
+    sets = stored(sets.withColumn("names", F.from_json("_sources", "array<string>")).withColumn("n_names", F.size("names")).where("n_names > 0"), "source-sets")
+    sizes = sets.select(F.explode("names").alias("source"), "words").groupBy("source").agg(F.sum("words").alias("source_size"))
+    quotas = stored(source_targets(sizes, sets.agg(F.sum("words")).first()[0] or 0, weights, most_repeats), "quotas")
+
+    routed = spark.createDataFrame(_routed(sets, quotas, most_repeats), "_sources string, _routed long")
+    alone = sets.where("n_names = 1").select("_sources", F.get("names", F.lit(0)).alias("_name"))
+    alone = alone.join(quotas, F.col("_name").eqNullSafe(F.col("source"))).select("_sources", F.round("target").cast("long").alias("_alone"))
+    given = sets.join(routed, "_sources", "left").join(alone, "_sources", "left").select(
+        "_sources", F.coalesce("_routed", "_alone", F.lit(0)).alias("_given"), F.greatest("words", F.lit(1)).alias("_all"))
     # A set is used whole as often as it fits; hash values up to a limit are used once more.
-    plans = [(row["_sources"], words // max(row["words"], 1), words % max(row["words"], 1)) for row, words in zip(rows, given)]
-    plan = spark.createDataFrame(plans, "_sources string, whole long, more long")
+    plan = given.select("_sources", F.expr("_given DIV _all").alias("whole"), (F.col("_given") % F.col("_all")).alias("more"))
     # A set's group has at most SHARES rows.
     picked = shares.join(plan, "_sources").groupBy("_sources").applyInPandas(_pick, "_sources string, _whole long, _limit int, _extra array<int>")
+    picked = stored(picked, "picked")
     once_more = (F.col("_share") <= F.col("_limit")) | F.array_contains("_extra", F.col("_share"))
-    mixed = sized.join(F.broadcast(picked), "_sources", "left").withColumn("repeats", F.coalesce(F.col("_whole") + once_more.cast("long"), F.lit(0)))
-    quotas = spark.createDataFrame([(name, totals[name], targets[name]) for name in totals], "source string, source_size long, target double")
+    mixed = sized.join(sent_if_small(picked, 1000), "_sources", "left").withColumn("repeats", F.coalesce(F.col("_whole") + once_more.cast("long"), F.lit(0)))
     return mixed.select(*[name for name in docs.columns if name not in ("size", "repeats")], "size", "repeats"), quotas
