@@ -20,7 +20,8 @@ POSITIVE_DIGITS = r"^0*[1-9][0-9]*\z"
 # yyyy-MM-dd, then T or a space, then HH:mm with optional :ss.
 TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2})(:([0-9]{2}))?\z"
 # Java and Python white space besides ASCII: what str.strip() removes.
-UNICODE_BLANK = r"^[\s\p{Z}\x1C-\x1F\x85]*\z"
+UNICODE_WHITE = r"[\s\p{Z}\x1C-\x1F\x85]"
+UNICODE_BLANK = rf"^{UNICODE_WHITE}*\z"
 
 
 def _col(c) -> Column:
@@ -50,6 +51,11 @@ def is_blank(text) -> Column:
     return t.isNull() | t.rlike(UNICODE_BLANK)
 
 
+def stripped(text) -> Column:
+    """The text without any Unicode white space at either end."""
+    return F.regexp_replace(_col(text), rf"\A{UNICODE_WHITE}+|{UNICODE_WHITE}+\z", "")
+
+
 def timestamp_value(text) -> Column:
     """The wall-clock time a ``yyyy-MM-dd[T ]HH:mm[:ss]`` text names, else null.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkline.functions.parse import is_blank
+from parkline.functions.parse import is_blank, stripped
 from parkline.operators import catalog as cat
 from parkline.operators import index as ix
 from parkline.operators import search as se
@@ -131,7 +131,7 @@ def attraction_search_hits(spark: SparkSession, folder: str) -> DataFrame:
     """
     attractions = read_table(spark, folder, "attractions")
     log = read_table(spark, folder, "request_log").select("request_id", "query")
-    counts = se.search_hit_counts(catalogue_postings(attractions), log)
+    counts = se.search_hit_counts(catalogue_postings(attractions), log.withColumn("query", stripped("query")))
     total = attractions.agg(F.count(F.lit(1))).scalar()
     blank = log.select("request_id", is_blank("query").alias("_blank"))
     return counts.join(blank, "request_id").select(

@@ -84,3 +84,11 @@ def test_late_pages_are_ranked_not_gathered(spark):
     assert late.columns == cat.page(rows, ["id"], "1", 10).columns
     assert "TakeOrdered" not in late._jdf.queryExecution().toString()
     assert cat.page(rows, ["id"], "9" * 5000, 10).count() == 0
+
+
+def test_search_hits_strip_queries_as_the_search_does(spark, small_dir, tmp_path):
+    spark.read.parquet(f"{small_dir}/attractions.parquet").write.parquet(f"{tmp_path}/attractions.parquet")
+    queries = [(1, "the"), (2, "\u00a0the\u2003"), (3, "\u00a0"), (4, None)]
+    spark.createDataFrame(queries, "request_id long, query string").write.parquet(f"{tmp_path}/request_log.parquet")
+    hits = dict(spark_rows(catalogue.attraction_search_hits(spark, str(tmp_path))))
+    assert hits[1] == hits[2] > 0 and hits[3] == hits[4] == spark.read.parquet(f"{tmp_path}/attractions.parquet").count()
