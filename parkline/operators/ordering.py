@@ -6,6 +6,7 @@ spread: a range-partitioned sort, per-partition counts and a small table of
 partition offsets.  ``running_sum`` is a two-level prefix sum: totals per
 (group, range chunk), a prefix over chunks, then a window inside each chunk,
 so a group holding a third of the rows is still cut into many tasks.
+``last_before`` looks up the latest earlier value in the same two levels.
 """
 
 from __future__ import annotations
@@ -72,3 +73,28 @@ def running_sum(df: DataFrame, group: list[str], order: list, value: Column,
     return (inner.join(before, [*group, "_chunk"])
             .withColumn(out, F.col("_before") + F.col("_inner"))
             .drop("_chunk", "_v", "_inner", "_before"))
+
+
+def last_before(df: DataFrame, group: list[str], order: list, value: str, out: str,
+                partitions: int | None = None) -> DataFrame:
+    """``df`` with ``out``: the last ``value`` that is not null in the rows before each row.
+
+    "Before" is within ``group`` (keys that are not null) in ``order``, a total
+    order there; reverse ``order`` for the next value. Groups are cut into chunks
+    as in :func:`running_sum`: a window looks inside each chunk, and each chunk's
+    last value is carried on to the chunks after it.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chunked = df.repartitionByRange(n, *[F.col(g) for g in group], *order).withColumn("_chunk", F.spark_partition_id())
+    chunked = chunked.checkpoint(eager=True)
+    w_in = Window.partitionBy(*group, "_chunk").orderBy(*order)
+    start, end = Window.unboundedPreceding, Window.unboundedFollowing
+    inner = (chunked.withColumn("_inner", F.last(value, True).over(w_in.rowsBetween(start, -1)))
+             .withColumn("_last", F.last(value, True).over(w_in.rowsBetween(start, end))))
+    lasts = inner.groupBy(*group, "_chunk").agg(F.first("_last").alias("_last"))
+    w_chunks = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(start, -1)
+    before = lasts.select(*group, "_chunk", F.last("_last", True).over(w_chunks).alias("_before"))
+    return (inner.drop("_last").join(before, [*group, "_chunk"])
+            .withColumn(out, F.coalesce("_inner", "_before")).drop("_chunk", "_inner", "_before"))
