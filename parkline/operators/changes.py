@@ -83,7 +83,8 @@ def validate_attractions(forms: DataFrame) -> DataFrame:
     return _forms(forms, "create", "edit").select("request_id", attraction_form_error().alias("error"))
 
 
-def _attraction_values(forms: DataFrame) -> DataFrame:
+def attraction_values(forms: DataFrame) -> DataFrame:
+    """Create and edit forms with their outcome and, where accepted, the values they set."""
     too_long = (F.length("name") > MAX_LENGTH["attractions"]["name"]) | \
         F.coalesce(F.length("description") > MAX_LENGTH["attractions"]["description"], F.lit(False))
     outcome = F.coalesce(attraction_form_error(), F.when(too_long, F.lit(TOO_LONG)), F.lit(ACCEPTED))
@@ -97,7 +98,7 @@ def _attraction_values(forms: DataFrame) -> DataFrame:
 
 def insert_attractions(forms: DataFrame, attractions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Outcomes of create forms, and ``attractions`` with the accepted ones appended."""
-    decided = _attraction_values(_forms(forms, "create"))
+    decided = attraction_values(_forms(forms, "create"))
     outcomes = decided.select("request_id", "outcome", "name", "description", "availability", "max_seats")
     added = decided.where(F.col("outcome") == ACCEPTED).select(
         (_next_id_base(attractions) + F.col("request_id")).cast("bigint").alias("id"),
@@ -109,7 +110,7 @@ def update_attractions(forms: DataFrame, attractions: DataFrame) -> tuple[DataFr
     """Outcomes of edit forms, and ``attractions`` after the last accepted edit of each."""
     edits = _forms(forms, "edit")
     known = attractions.select(F.col("id").alias("attraction_id"), F.lit(True).alias("_known"))
-    decided = _attraction_values(edits.join(known, "attraction_id", "left").where(F.col("_known").isNotNull())
+    decided = attraction_values(edits.join(known, "attraction_id", "left").where(F.col("_known").isNotNull())
                                  .drop("_known"))
     unknown = edits.join(known, "attraction_id", "left_anti").select(
         "request_id", F.lit(NOT_FOUND).alias("outcome"))

@@ -28,7 +28,7 @@ ATTRACTION_FORMS, SESSION_FORMS = "attraction_forms", "session_forms"
 _GONE = "id long, gone struct<ts: timestamp_ntz, request_id: long, source: string>"
 
 
-def _timed(forms: DataFrame, source: str) -> DataFrame:
+def timed(forms: DataFrame, source: str) -> DataFrame:
     """``forms`` with ``moment``, their place in the order of all forms."""
     return forms.withColumn("moment", F.struct("ts", F.col("request_id").cast("long").alias("request_id"), F.lit(source).alias("source")))
 
@@ -112,7 +112,7 @@ def apply_admin_forms(attraction_forms: DataFrame, session_forms: DataFrame, att
     spark = attractions.sparkSession
     checkpoint_root(spark)
     attractions, sessions = attractions.select(*ch.ATTRACTION_TABLE), sessions.select(*ch.SESSION_TABLE)
-    of_attractions, of_sessions = _timed(attraction_forms, ATTRACTION_FORMS), _timed(session_forms, SESSION_FORMS)
+    of_attractions, of_sessions = timed(attraction_forms, ATTRACTION_FORMS), timed(session_forms, SESSION_FORMS)
 
     # Only bookings, which no form changes, keep a session from being deleted.
     session_deletes, _ = ch.delete_sessions(session_forms, sessions, bookings)

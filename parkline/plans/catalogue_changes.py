@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkline.operators import changes as ch
-from parkline.operators import index_sync
+from parkline.operators import history, index_sync
 from parkline.operators.index import term_frequencies
 from parkline.operators.replay import apply_admin_forms
 from parkline.plans.catalogue import attraction_documents
@@ -105,6 +105,17 @@ def replay_admin_changes(spark: SparkSession, folder: str, out: str | None = Non
     return spark.read.parquet(f"{out}/outcomes")
 
 
+def attraction_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state each attraction went through as forms were applied, and when it held."""
+    return history.attraction_history(*[read_table(spark, folder, t) for t in ("attraction_forms", "attractions", "sessions")])
+
+
+def notify_rescheduled_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Held bookings whose session moved to another time or attraction, with the account's address."""
+    return history.rescheduled_bookings(*[read_table(spark, folder, t)
+                                          for t in ("session_forms", "sessions", "attractions", "bookings", "accounts")])
+
+
 def sync_catalogue_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Apply all attraction forms, bring the search index in line, and return the postings that changed.
 
