@@ -53,6 +53,12 @@ def normalize_word(word) -> Column:
     return F.translate(stripped, ASCII_UPPER, ASCII_LOWER)
 
 
+def tokens(text) -> Column:
+    """Array of the normalized tokens of a ``text`` that has at least one word, by a few passes over the whole text."""
+    spaced = F.btrim(F.regexp_replace(_col(text), f"[{ASCII_WHITESPACE}]+", " "))
+    return F.split(F.translate(spaced, ASCII_UPPER + ASCII_PUNCTUATION, ASCII_LOWER), " ", -1)
+
+
 def distinct_tokens(text) -> Column:
     """Distinct normalized tokens of a short text such as a search query."""
     return F.array_distinct(F.transform(words(text), normalize_word))

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parkline.functions.text import (CORPUS_ROOT, document_id, has_non_ascii, normalize_word,
-                                     words)
+from parkline.functions.text import (CORPUS_ROOT, WORD_PATTERN, document_id, has_non_ascii,
+                                     normalize_word, tokens, words)
 
 POSTINGS_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()),
@@ -25,17 +25,6 @@ POSTINGS_SCHEMA = T.StructType([
 ])
 
 
-def spread(df: DataFrame, key: str | Column = "doc_id") -> DataFrame:
-    """Hash-partition ``df`` on ``key`` into as many parts as shuffles have.
-
-    A corpus stored as a handful of large row groups would otherwise be
-    tokenized by a handful of tasks.  Partitioning on the document id also
-    satisfies the later ``(term, doc_id)`` aggregation, so this shuffle of the
-    raw text replaces the shuffle of postings instead of adding to it.
-    """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
-
-
 def document_ids(corpus_files: DataFrame, root: str = CORPUS_ROOT) -> DataFrame:
     """``(path, doc_id)`` for every file, readable or not."""
     return corpus_files.select("path", document_id("path", root).alias("doc_id"))
@@ -57,25 +46,29 @@ def tokenize(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     keeps the per-word work in generated code rather than in an interpreted
     higher-order function.
     """
-    exploded = spread(docs.select(id_col, text_col), id_col).select(
+    exploded = docs.select(
         F.col(id_col).alias("doc_id"), F.posexplode(words(text_col)).alias("pos0", "word"))
     return exploded.select("doc_id", (F.col("pos0") + 1).cast("int").alias("pos"),
                            normalize_word("word").alias("token"))
 
 
-def term_frequencies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     few_terms: bool = False) -> DataFrame:
+def term_frequencies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(term, doc_id, freq)``: how often each term occurs in each document.
 
-    A partial hash aggregate counts within each task before anything is
-    shuffled.  With ``few_terms``, for a caller that filters on ``term``, the
-    texts stay where they are read and only the wanted terms' counts move.
+    A document is one row, so its terms are counted within the row and nothing
+    is shuffled: equal terms stand together once sorted, and each run of them,
+    from one start to the next, is one count. Document ids are unique.
     """
-    texts = docs.select(id_col, text_col)
-    words_df = (texts if few_terms else spread(texts, id_col)).select(
-        F.col(id_col).alias("doc_id"), F.explode(words(text_col)).alias("word"))
-    return (words_df.select(normalize_word("word").alias("term"), "doc_id")
-            .groupBy("term", "doc_id").agg(F.count(F.lit(1)).alias("freq")))
+    sorted_terms = docs.where(F.col(text_col).rlike(WORD_PATTERN)).select(
+        F.col(id_col).alias("doc_id"), F.sort_array(tokens(text_col)).alias("terms"))
+    n = F.size("terms")
+    starts = F.filter(F.sequence(F.lit(0), n - 1),
+                      lambda i: (i == 0) | (F.get("terms", i) != F.get("terms", i - 1)))
+    runs = sorted_terms.select("doc_id", "terms", F.concat(starts, F.array(n)).alias("cuts"))
+    counts = F.transform(F.sequence(F.lit(0), F.size("cuts") - 2), lambda k: F.struct(
+        F.get("terms", F.get("cuts", k)).alias("term"),
+        (F.get("cuts", k + 1) - F.get("cuts", k)).cast("long").alias("freq")))
+    return runs.select("doc_id", F.explode(counts).alias("run")).select("run.term", "doc_id", "run.freq")
 
 
 def build_index(postings: DataFrame) -> DataFrame:

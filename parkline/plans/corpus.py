@@ -14,16 +14,16 @@ from parkline.operators import index as ix
 from parkline.operators import search as se
 from parkline.operators.ranking import rank_matches
 from parkline.session import checkpoint_root
-from parkline.sources.tables import read_table
+from parkline.sources.tables import read_table, read_texts
 
 
 def _corpus(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "corpus_files")
+    return read_texts(spark, folder, "corpus_files")
 
 
-def corpus_postings(spark: SparkSession, folder: str, few_terms: bool = False) -> DataFrame:
+def corpus_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Term frequencies of every readable corpus file."""
-    return ix.term_frequencies(ix.corpus_documents(_corpus(spark, folder)), few_terms=few_terms)
+    return ix.term_frequencies(ix.corpus_documents(_corpus(spark, folder)))
 
 
 def scan_text_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,17 +76,17 @@ def approx_document_frequency(spark: SparkSession, folder: str, eps: float = 0.0
 
 def search_term(spark: SparkSession, folder: str, term: str = "movie") -> DataFrame:
     """Documents holding one exact term."""
-    return se.search_term(corpus_postings(spark, folder, few_terms=True), term)
+    return se.search_term(corpus_postings(spark, folder), term)
 
 
 def term_postings(spark: SparkSession, folder: str, term: str = "movie") -> DataFrame:
     """Documents and counts of one exact term."""
-    return se.term_postings(corpus_postings(spark, folder, few_terms=True), term)
+    return se.term_postings(corpus_postings(spark, folder), term)
 
 
 def search_all_terms(spark: SparkSession, folder: str, query: str | None = "The movie, is") -> DataFrame:
     """Documents holding every token of ``query``."""
-    return se.search_all_terms(corpus_postings(spark, folder, few_terms=True), query)
+    return se.search_all_terms(corpus_postings(spark, folder), query)
 
 
 def _checkpointed_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +96,7 @@ def _checkpointed_postings(spark: SparkSession, folder: str) -> DataFrame:
     checkpointing tokenizes the corpus once and cuts the lineage.
     """
     checkpoint_root(spark)
-    return corpus_postings(spark, folder, few_terms=True).checkpoint(eager=True)
+    return corpus_postings(spark, folder).checkpoint(eager=True)
 
 
 def search_batch(spark: SparkSession, folder: str) -> DataFrame:

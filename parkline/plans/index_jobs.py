@@ -16,11 +16,11 @@ from parkline.plans.catalogue import attraction_documents
 from parkline.session import run_folder
 from parkline.sources import files
 from parkline.sources import index_store as st
-from parkline.sources.tables import read_table
+from parkline.sources.tables import read_table, read_texts
 
 
 def _corpus(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "corpus_files")
+    return read_texts(spark, folder, "corpus_files")
 
 
 def build_store(files: DataFrame, out: str) -> str:

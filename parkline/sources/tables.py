@@ -22,6 +22,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The stored table ``name``, in at least as many partitions as there are cores.
+
+    A few megabytes of texts in one file would otherwise be one task's work. A table stored in
+    more pieces than that is left where it is read.
+    """
+    table, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, key: str = "id",
                     lower: int | None = None, upper: int | None = None, partitions: int = 64,
                     properties: dict | None = None) -> DataFrame:

@@ -113,8 +113,8 @@ def test_search_batch_matches_per_query_search(spark, small_dir):
 
 def test_search_filters_before_postings_are_shuffled(spark, small_dir):
     plan = corpus.search_all_terms(spark, small_dir, "the movie")._jdf.queryExecution().optimizedPlan().toString()
-    aggregate, semi_join = plan.rindex("Aggregate [term"), plan.index("LeftSemi")
-    assert aggregate < semi_join and "Repartition" not in plan
+    below = plan[plan.index("LeftSemi"):]  # what happens to the postings before they are filtered
+    assert "explode" in below and "Aggregate" not in below and "RepartitionByExpression" not in below
 
 
 def test_ranked_results_match_reference_sql(spark, small_dir):
