@@ -111,10 +111,12 @@ def test_search_batch_matches_per_query_search(spark, small_dir):
     postings.unpersist()
 
 
-def test_search_filters_before_postings_are_shuffled(spark, small_dir):
-    plan = corpus.search_all_terms(spark, small_dir, "the movie")._jdf.queryExecution().optimizedPlan().toString()
+def test_search_filters_before_postings_are_shuffled(spark, small_dir, tmp_path):
+    pieces = spark.read.parquet(f"{small_dir}/corpus_files.parquet").repartition(4 * spark.sparkContext.defaultParallelism)
+    pieces.write.parquet(f"{tmp_path}/corpus_files.parquet")
+    plan = corpus.search_all_terms(spark, str(tmp_path), "the movie")._jdf.queryExecution().optimizedPlan().toString()
     below = plan[plan.index("LeftSemi"):]  # what happens to the postings before they are filtered
-    assert "explode" in below and "Aggregate" not in below and "RepartitionByExpression" not in below
+    assert "explode" in below and "Aggregate" not in below and "Repartition" not in plan
 
 
 def test_ranked_results_match_reference_sql(spark, small_dir):
