@@ -5,6 +5,7 @@ import pyarrow as pa
 
 from parkline.operators import matching
 from parkline.operators import search as se
+from parkline.operators.ranking import rank_matches
 
 # Made-up texts as sets of words, and made-up queries over them.
 WORDS = [f"w{i}" for i in range(12)]
@@ -33,6 +34,17 @@ def test_hit_counts_over_many_blocks(spark, monkeypatch):
     assert {r.request_id: r.hits for r in counts.collect()} == {q: len(found) for q, found in _expected().items()}
 
 
+def test_ranking_does_not_depend_on_blocks(spark, monkeypatch):
+    postings, log = _tables(spark)
+    whole = sorted(map(tuple, rank_matches(postings, log, 4).select("query_form", "rank", "doc_id").collect()))
+    monkeypatch.setattr(matching, "DOCUMENTS", 40)
+    monkeypatch.setattr(matching, "QUERIES", 25)
+    ranked = rank_matches(postings, log, 4)
+    assert "CartesianProduct" in _plan(ranked)
+    assert sorted(map(tuple, ranked.select("query_form", "rank", "doc_id").collect())) == whole
+    assert len(whole) == sum(min(4, len({d for d, held in TEXTS.items() if set(form.split()) <= held})) for form in {" ".join(sorted(q)) for q in QUERIES.values()})
+
+
 def test_matches_with_few_words_spread_at_once():
     rows = [(d, int(w[1:]), 1.0) for d, held in TEXTS.items() for w in held]
     packed = matching._pack_documents(pa.table([*map(pa.array, zip(*rows))], ["doc_id", "word", "weight"]))
