@@ -34,6 +34,15 @@ def test_hit_counts_over_many_blocks(spark, monkeypatch):
     assert {r.request_id: r.hits for r in counts.collect()} == {q: len(found) for q, found in _expected().items()}
 
 
+def test_batch_answers_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(matching, "DOCUMENTS", 40)
+    monkeypatch.setattr(matching, "QUERIES", 25)
+    answers = se.search_batch(*_tables(spark))
+    assert "Exchange" not in _plan(answers)
+    got = [(r.request_id, r.doc_id) for r in answers.collect()]
+    assert sorted(got) == sorted((q, d) for q, found in _expected().items() for d in found)
+
+
 def test_ranking_does_not_depend_on_blocks(spark, monkeypatch):
     postings, log = _tables(spark)
     whole = sorted(map(tuple, rank_matches(postings, log, 4).select("query_form", "rank", "doc_id").collect()))
