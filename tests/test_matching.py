@@ -6,6 +6,7 @@ import pyarrow as pa
 from parkline.operators import matching
 from parkline.operators import search as se
 from parkline.operators.ranking import rank_matches
+from parkline.plans import catalogue
 
 # Made-up texts as sets of words, and made-up queries over them.
 WORDS = [f"w{i}" for i in range(12)]
@@ -63,3 +64,7 @@ def test_matches_with_few_words_spread_at_once():
     for most in (3, 7, 1000):
         got = {int(q): int(np.bitwise_count(row).sum()) for part, bits, *_ in block.matches(np.concatenate(asked), cuts, most) for q, row in zip(part, bits)}
         assert {q: n for q, n in got.items() if n} == {q: len(found) for q, found in _expected().items() if found}
+
+
+def test_attraction_hits_are_counted_by_blocks(spark, small_dir):
+    assert "CartesianProduct" in _plan(catalogue.attraction_search_hits(spark, small_dir))
