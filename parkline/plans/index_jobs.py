@@ -90,7 +90,11 @@ def restore_index(spark: SparkSession, root: str, export: str, attractions: Data
     replaced.  The manifest of tracked files is no part of the index and stays as it is.
     """
     restored = st.publish_index(spark, root, st.load_json(spark, export))
-    return st.publish_index(spark, root, fl.upsert_merge(restored, ix.term_frequencies(attraction_documents(attractions))))
+    added = ix.term_frequencies(attraction_documents(attractions))
+    # Only postings under an attraction's id can be overwritten; the files' postings need no comparison.
+    ids = attractions.select(F.col("id").alias("doc_id"))
+    merged = fl.upsert_merge(restored.join(ids, "doc_id", "left_semi"), added)
+    return st.publish_index(spark, root, restored.join(ids, "doc_id", "left_anti").unionByName(merged))
 
 
 def restore_saved_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -101,7 +105,7 @@ def restore_saved_index(spark: SparkSession, folder: str, out: str | None = None
     out = out or run_folder(spark, "restored-index")
     build_store(_corpus(spark, folder), f"{out}/corpus")
     indexed = stored_postings(spark, f"{out}/corpus")
-    export = st.export_json(indexed, f"{out}/export")
+    export = st.export_json(indexed, f"{out}/export", "gzip")  # plain, it is several times as large as the index
     st.publish_index(spark, f"{out}/index", fl.reindex_versions(indexed, read_table(spark, folder, "file_versions")))
     return restore_index(spark, f"{out}/index", export, read_table(spark, folder, "attractions"))
 

@@ -111,18 +111,18 @@ def json_lines(postings: DataFrame) -> DataFrame:
     return lists.select("term", F.to_json(F.create_map(F.col("term"), entries)).alias("line"))
 
 
-def save_json(postings: DataFrame, path: str) -> None:
+def save_json(postings: DataFrame, path: str, compression: str = "none") -> None:
     """Write the index as JSON lines, one object per term, to the new folder ``path``."""
-    json_lines(postings).select("line").write.text(path)
+    json_lines(postings).select("line").write.text(path, compression=compression)
 
 
-def export_json(postings: DataFrame, root: str) -> str:
+def export_json(postings: DataFrame, root: str, compression: str = "none") -> str:
     """Write a JSON export that replaces any earlier one at ``root``; returns its folder.
 
     Until it is complete, the earlier export stays the current one.
     """
     out = versions.new_folder(root)
-    save_json(postings, out)
+    save_json(postings, out, compression)
     versions.publish(postings.sparkSession, root, out)
     return out
 

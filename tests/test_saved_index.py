@@ -48,6 +48,22 @@ def test_a_damaged_export_leaves_the_index(spark, tmp_path, line):
     assert sorted(spark_rows(index_jobs.restore_index(spark, root, str(export), attractions))) == [("b", 1, 2), ("big", 7, 1), ("wheel", 7, 1)]
 
 
+def test_the_export_to_restore_from_is_stored_small(spark, small_dir, tmp_path):
+    def size(folder):
+        return sum(path.stat().st_size for path in folder.rglob("part-*"))
+
+    index_jobs.restore_saved_index(spark, small_dir, str(tmp_path / "restored"))
+    index_jobs.save_index_json(spark, small_dir, str(tmp_path / "plain"))
+    assert 0 < 2 * size(tmp_path / "restored" / "export") < size(tmp_path / "plain")
+
+
+def test_added_attractions_replace_postings_under_their_ids(spark, tmp_path):
+    saved = st.export_json(_index(spark, ("big", 7, 5), ("old", 7, 1), ("big", 8, 2)), str(tmp_path / "export"))
+    attractions = spark.createDataFrame([(7, "Big wheel", None)], "id long, name string, description string")
+    got = spark_rows(index_jobs.restore_index(spark, str(tmp_path / "index"), saved, attractions))
+    assert sorted(got) == [("big", 7, 1), ("big", 8, 2), ("old", 7, 1), ("wheel", 7, 1)]
+
+
 def test_a_folder_with_hidden_empty_and_unreadable_files(spark, tmp_path):
     (tmp_path / "a" / "b").mkdir(parents=True)
     for name, text in {"top.txt": "top", "_x.txt": "hidden ride", "a/.y.txt": "dot", "a/b/empty.txt": "", "a/b/bad.txt": b"a \xff"}.items():
