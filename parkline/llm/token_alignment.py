@@ -26,6 +26,8 @@ from parkline.llm.words import mix, powers, text_slices
 
 ALIGNMENTS_KEPT = 300_000
 PIECES_KEPT = 600_000
+#: Texts and ids are worked on in runs of about so many bytes, whose arrays take a few dozen times as much memory.
+TEXT_BYTES, IDS_BYTES = 1 << 18, 1 << 20
 #: Id pairs that make up this share of all links are looked up in a table of at most ``1 / LEAST_SHARE`` rows.
 LEAST_SHARE = 1e-6
 _BASE = np.uint64(0xD1342543DE82EF95)
@@ -39,6 +41,8 @@ class Shapes:
 
     def __init__(self, tokens: list[bytes]):
         self.size = len(tokens)
+        #: How ids are stored: in 16 bits each where all of them fit.
+        self.kind = "<u2" if self.size <= 1 << 16 else "<i4"
         self.lengths = np.array([*map(len, tokens), 0])
         self.spaced = np.array([*(t[:1] == b" " for t in tokens), False])
 
@@ -125,17 +129,18 @@ def _forget_vocabularies() -> None:
     _vocabularies.clear()
 
 
-def _packed(ids: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    """One binary value for each text: its ids, little-endian, 32 bits each."""
-    ids = ids.astype("<i4")
-    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts * 4), pa.py_buffer(ids)]).cast(pa.binary())
+def _packed(ids: np.ndarray, cuts: np.ndarray, kind: str) -> pa.Array:
+    """One binary value for each text: its ids, little-endian, as ``Shapes.kind`` says."""
+    ids = ids.astype(kind)
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts * ids.itemsize), pa.py_buffer(ids)]).cast(pa.binary())
 
 
-def _unpacked(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(values: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
     values = values.cast(pa.large_binary())
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
-    return np.frombuffer(data or b"", "<i4")[offsets[0] // 4 : offsets[-1] // 4], (offsets - offsets[0]) // 4
+    width = np.dtype(kind).itemsize
+    return np.frombuffer(data or b"", kind)[offsets[0] // width : offsets[-1] // width], (offsets - offsets[0]) // width
 
 
 def _only(ids: np.ndarray, cuts: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +151,7 @@ def _only(ids: np.ndarray, cuts: np.ndarray, good: np.ndarray) -> tuple[np.ndarr
 
 def encode_twice(docs: DataFrame, first: str, second: str, text: str = "text", columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``columns`` of ``docs`` with ``row``, a number of its own for each row, and ``first_ids`` and
-    ``second_ids``, both tokenizers' ids in 32 bits each. The table is written, so that its numbers stay.
+    ``second_ids``, both tokenizers' ids in 16 or 32 bits each (``Shapes.kind``). The table is written, so that its numbers stay.
 
     ``first`` and ``second`` are tokenizer files: byte-level ``.json`` or ``sentencepiece`` ``.model``.
     """
@@ -160,13 +165,13 @@ def encode_twice(docs: DataFrame, first: str, second: str, text: str = "text", c
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = [_vocabulary(name) for name in names]
         for batch in batches:
-            for row, end, data, bounds in text_slices(batch.column("_text")):
+            for row, end, data, bounds in text_slices(batch.column("_text"), TEXT_BYTES):
                 good = np.diff(bounds) > 0
                 data, bounds = np.insert(data, bounds[:-1], _SPACE), bounds + np.arange(len(bounds))
                 found = [side.encode(data, bounds) for side in sides]
                 for side, (ids, cuts) in zip(sides, found):
                     good[np.searchsorted(cuts, np.flatnonzero(ids == side.size), "right") - 1] = False
-                yield pa.record_batch([batch.column("row")[row:end], batch.column("named")[row:end], *(_packed(*_only(*f, good)) for f in found)],
+                yield pa.record_batch([batch.column("row")[row:end], batch.column("named")[row:end], *(_packed(*_only(*f, good), side.shapes.kind) for side, f in zip(sides, found))],
                                       ["row", "named", "first_ids", "second_ids"])
 
     encoded = kept.mapInArrow(encode, f"row long, named {named}, first_ids binary, second_ids binary")
@@ -177,7 +182,7 @@ class Links:
     """Tokens of both sides that end at the same byte, in a run of texts that all tokens spell out."""
 
     def __init__(self, sides: tuple[Shapes, Shapes], batch: pa.RecordBatch):
-        (self.a, self.cuts_a), (self.b, self.cuts_b) = (_unpacked(batch.column(name)) for name in ("first_ids", "second_ids"))
+        (self.a, self.cuts_a), (self.b, self.cuts_b) = (_unpacked(batch.column(name), side.kind) for name, side in zip(("first_ids", "second_ids"), sides))
         ends = [np.cumsum(side.lengths[ids]) for side, ids in zip(sides, (self.a, self.b))]
         marks = [np.zeros(int(ends[0][-1]) + 1 if len(ends[0]) else 1, bool) for _ in ends]
         for mark, end in zip(marks, ends):
@@ -247,7 +252,7 @@ def align(encoded: DataFrame, first: str, second: str) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _forget_vocabularies()
         known = Alignments()
-        for batch in _small(batches):
+        for batch in _small(batches, IDS_BYTES // 2):
             links = Links(sides, batch)
             yield pa.record_batch([*(batch.column(field.name) for field in kept), *(pa.array(np.diff(cuts)) for cuts in (links.cuts_a, links.cuts_b, links.cuts)),
                                    pa.array(known.of(links), pa.binary()).cast(pa.string())], [*(field.name for field in kept), "n_a", "n_b", "n_groups", "groups"])
@@ -256,7 +261,7 @@ def align(encoded: DataFrame, first: str, second: str) -> DataFrame:
     return encoded.mapInArrow(work, f"{schema}, n_a long, n_b long, n_groups long, groups string")
 
 
-def _small(batches: Iterator[pa.RecordBatch], most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def _small(batches: Iterator[pa.RecordBatch], most: int = IDS_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about ``most`` bytes of ids; a longer row stands alone."""
     for batch in batches:
         ends = np.cumsum([len(value.as_buffer()) if value.is_valid else 0 for value in batch.column("first_ids")])

@@ -56,6 +56,13 @@ def test_alignment_against_a_plain_walk(docs):
             assert (row.n_links, row.n_best, row.count_sum) == (len(own), sum(counts[x] == best[x[1]] for x in own), sum(counts[x] for x in own))
 
 
+def test_ids_to_align_take_no_more_bytes_than_they_need(docs):
+    files = jobs.tokenizer_file("byte_bpe_50k.json"), jobs.tokenizer_file("piece_bpe_32k.model")
+    encoded = token_alignment.encode_twice(docs, *files)
+    sizes = {row.row: (len(row.first_ids), len(row.second_ids)) for row in encoded.collect()}
+    assert all(sizes[row.row] == (2 * row.n_a, 2 * row.n_b) for row in token_alignment.align(encoded, *files).collect())
+
+
 @pytest.mark.parametrize("size", [16, 2048])
 def test_packed_pieces_hold_all_tokens_without_gaps(docs, size):
     from tokenizers import Tokenizer
