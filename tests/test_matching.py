@@ -44,6 +44,16 @@ def test_batch_answers_are_not_shuffled(spark, monkeypatch):
     assert sorted(got) == sorted((q, d) for q, found in _expected().items() for d in found)
 
 
+def test_batch_answers_take_little_room(spark, tmp_path):
+    # Made-up documents and requests: every document holds about half of the words.
+    postings = spark.range(2000).selectExpr("explode(sequence(0, 11)) as w", "id as doc_id").where("xxhash64(w, doc_id) % 2 = 0").selectExpr("concat('w', w) as term", "doc_id")
+    log = spark.range(3000).selectExpr("id as request_id", "concat('w', id % 12, ' w', id * 5 % 11) as query")
+    se.search_batch(postings, log).write.parquet(str(tmp_path / "answers"))
+    n_rows = spark.read.parquet(str(tmp_path / "answers")).count()
+    assert n_rows > 1_000_000
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < n_rows
+
+
 def test_ranking_does_not_depend_on_blocks(spark, monkeypatch):
     postings, log = _tables(spark)
     whole = sorted(map(tuple, rank_matches(postings, log, 4).select("query_form", "rank", "doc_id").collect()))
