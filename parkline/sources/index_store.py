@@ -151,7 +151,7 @@ _STRICT = {"mode": "FAILFAST"}
 
 
 def parse_json_terms(text: DataFrame) -> DataFrame:
-    """``(term, plist)`` of the JSON objects from term to postings in ``text.value``.
+    """``(term, doc_id, freq)`` of the JSON objects from term to postings in ``text.value``.
 
     Terms may be of any length: they are cut out as strings first, since JSON parsers bound the length of
     member names.  Text that is no such object, as a damaged or cut-off line, raises an error; ``null`` and
@@ -168,8 +168,9 @@ def parse_json_terms(text: DataFrame) -> DataFrame:
     parsed = member.select(term.alias("term"), F.from_json(postings, "array<struct<docId: bigint, freq: bigint>>",
                                                            _STRICT).alias("plist"))
     missing = F.exists("plist", lambda p: p["docId"].isNull() | p["freq"].isNull())
-    return parsed.select("term", F.when(missing, F.raise_error(F.lit("a posting lacks its document or count")))
-                         .otherwise(F.col("plist")).alias("plist"))
+    # Checked inside inline: of a plain column, Spark would first filter out empty lists, parsing each list again.
+    checked = F.when(missing, F.raise_error(F.lit("a posting lacks its document or count"))).otherwise(F.col("plist"))
+    return parsed.select("term", F.inline(checked)).select("term", F.col("docId").alias("doc_id"), "freq")
 
 
 def load_json(spark: SparkSession, path: str, form: str = "lines") -> DataFrame:
@@ -186,8 +187,7 @@ def load_json(spark: SparkSession, path: str, form: str = "lines") -> DataFrame:
         text = spark.read.text(path, wholetext=True)
     else:
         raise ValueError(f"unknown JSON form {form!r}")
-    return parse_json_terms(text).select("term", F.inline("plist")).select(
-        "term", F.col("docId").alias("doc_id"), "freq")
+    return parse_json_terms(text)
 
 
 def dump_lines(postings: DataFrame) -> DataFrame:

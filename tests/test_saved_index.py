@@ -1,5 +1,7 @@
 """Saving, loading and restoring an index, and reading real folders."""
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -23,6 +25,16 @@ def test_terms_of_any_length_and_kind_survive(spark, tmp_path):
     assert sorted(spark_rows(st.load_json(spark, export))) == sorted(rows)
 
 
+def test_loading_parses_each_posting_list_once(spark, tmp_path):
+    (tmp_path / "index.json").write_text('{"none":[]}\n\nnull\n{"a":[{"docId":1,"freq":2},{"docId":-3,"freq":1}],"b":[]}\n')
+    loaded = st.load_json(spark, str(tmp_path))
+    assert sorted(spark_rows(loaded)) == [("a", -3, 1), ("a", 1, 2)]
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        loaded.explain("formatted")
+    assert plan.getvalue().count("from_json(ArrayType") == 1
+
+
 def test_an_export_replaces_the_earlier_one(spark, tmp_path):
     st.export_json(_index(spark, ("old", 1, 1)), str(tmp_path))
     st.export_json(_index(spark, ("new", 1, 1)), str(tmp_path))
