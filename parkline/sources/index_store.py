dump_index: sort posting lists before making lines of them

Symptom: Writing the readable dump built every line twice and threw the first copy away.
Evidence: A distributed sort first runs its input to sample it, then again to send it; both stages gathered the lists and formatted all lines, 13 and 15 CPU seconds for 60,000 files.
Fix: The posting lists are sorted by term, and the lines are made after that, once. The files hold the same lines in the same order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1090 -> 775 s, shuffle 2.55 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 3.27 GB, longest task 42 -> 36 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 7424 -> 5555 s, shuffle 15.06 -> 13.75 GB, spill 3.49 -> 3.39 GB, read 20.15 -> 20.26 GB, longest task 78 -> 90 s, peak JVM execution memory of a task 1028 -> 872 MB; with hot keys, at 1 GB of input CPU 1015 -> 747 s, shuffle 2.55 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 3.27 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -191,12 +191,15 @@ def load_json(spark: SparkSession, path: str, form: str = "lines") -> DataFrame:
 
 
 def dump_lines(postings: DataFrame) -> DataFrame:
-    """``(term, line)``: ``term: (doc D, freq F) (doc D, freq F) `` per term."""
-    lists = _sorted_lists(postings)
+    """``(term, line)`` in term order: ``term: (doc D, freq F) (doc D, freq F) `` per term.
+
+    A distributed sort reads its input twice, first to sample it, so lists are sorted and lines made from them after.
+    """
+    lists = _sorted_lists(postings).orderBy("term")
     parts = F.transform("plist", lambda p: F.format_string("(doc %d, freq %d) ", p["doc_id"], p["freq"]))
     return lists.select("term", F.concat(F.col("term"), F.lit(": "), F.array_join(parts, "")).alias("line"))
 
 
 def write_dump(postings: DataFrame, path: str) -> None:
     """Write the readable dump as text, lines in term order across the part files."""
-    dump_lines(postings).orderBy("term").select("line").write.text(path)
+    dump_lines(postings).select("line").write.text(path)

@@ -68,6 +68,22 @@ def test_json_and_dump_forms(spark):
     assert dump["ride"] == "ride: (doc 1, freq 2) " and dump[""] == ": (doc 2, freq 1) "
 
 
+def test_dump_lines_are_made_once_and_in_term_order(spark, tmp_path):
+    rows = [("b", 2, 1), ("é", 1, 1), ("b", -1, None), (None, 1, 1), ("", 3, 2), ("a", 1, 1)]
+    postings = spark.createDataFrame(rows, "term string, doc_id long, freq long")
+    lines = st.dump_lines(postings)
+    assert spark_rows(lines) == [(None, None), ("", ": (doc 3, freq 2) "), ("a", "a: (doc 1, freq 1) "),
+                                 ("b", "b: (doc -1, freq null) (doc 2, freq 1) "), ("é", "é: (doc 1, freq 1) ")]
+    st.write_dump(postings, str(tmp_path / "dump"))
+    written = "".join(part.read_text() for part in sorted((tmp_path / "dump").glob("part-*")))
+    assert written.split("\n") == [line or "" for _, line in spark_rows(lines)] + [""]
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        lines.explain()
+    # What stands below a distributed sort runs twice.
+    assert plan.getvalue().index("format_string") < plan.getvalue().index("Sort [")
+
+
 def test_load_indented_document_and_null(spark):
     folder = tempfile.mkdtemp(prefix="import-")
     with open(os.path.join(folder, "index.json"), "w") as f:
