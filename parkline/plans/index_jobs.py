@@ -93,7 +93,7 @@ def restore_index(spark: SparkSession, root: str, export: str, attractions: Data
     added = ix.term_frequencies(attraction_documents(attractions))
     # Only postings under an attraction's id can be overwritten; the files' postings need no comparison.
     ids = attractions.select(F.col("id").alias("doc_id"))
-    merged = fl.upsert_merge(restored.join(ids, "doc_id", "left_semi"), added)
+    merged = fl.upsert_merge(st.postings_under(restored, ids), added)
     return st.publish_index(spark, root, restored.join(ids, "doc_id", "left_anti").unionByName(merged))
 
 

@@ -56,6 +56,16 @@ def read_postings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_SCHEMA).parquet(path).select("term", "doc_id", "freq", "bucket")
 
 
+def postings_under(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``stored`` postings of the documents in ``ids.doc_id``.
+
+    The least and greatest id are part of the filter, so stored blocks without any id between them are not read.
+    Files have negative ids and attractions positive ones, so attractions are found without reading files' postings.
+    """
+    low, high = ids.agg(F.min("doc_id"), F.max("doc_id")).first()
+    return stored.where(F.col("doc_id").between(low, high)).join(ids, "doc_id", "left_semi")
+
+
 def lookup_term(spark: SparkSession, path: str, term: str, buckets: int = INDEX_BUCKETS) -> DataFrame:
     """``(doc_id, freq)`` of one exact term, reading only the term's bucket."""
     stored = read_postings(spark, path)

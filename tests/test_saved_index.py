@@ -76,6 +76,26 @@ def test_added_attractions_replace_postings_under_their_ids(spark, tmp_path):
     assert sorted(got) == [("big", 7, 1), ("big", 8, 2), ("old", 7, 1), ("wheel", 7, 1)]
 
 
+def test_postings_under_ids_skip_stored_blocks_of_other_documents(spark, tmp_path):
+    rows = [("a", -5, 1), ("a", 3, 1), ("b", 3, 2), ("b", 4, 1), ("c", None, 1), ("c", 9, 1)]
+    stored = st.publish_index(spark, str(tmp_path), _index(spark, *rows))
+    found = st.postings_under(stored, spark.createDataFrame([(3,), (9,), (9,), (None,)], "doc_id long"))
+    assert sorted(spark_rows(found.select("term", "doc_id", "freq"))) == [("a", 3, 1), ("b", 3, 2), ("c", 9, 1)]
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        found.explain("formatted")
+    assert "GreaterThanOrEqual(doc_id,3), LessThanOrEqual(doc_id,9)" in plan.getvalue()
+    for none in ([], [(None,)]):
+        assert st.postings_under(stored, spark.createDataFrame(none, "doc_id long")).count() == 0
+
+
+def test_an_index_is_restored_without_attractions(spark, tmp_path):
+    rows = [("a", -5, 1), ("b", 3, 2)]
+    saved = st.export_json(_index(spark, *rows), str(tmp_path / "export"))
+    attractions = spark.createDataFrame([], "id long, name string, description string")
+    assert sorted(spark_rows(index_jobs.restore_index(spark, str(tmp_path / "index"), saved, attractions))) == rows
+
+
 def test_a_folder_with_hidden_empty_and_unreadable_files(spark, tmp_path):
     (tmp_path / "a" / "b").mkdir(parents=True)
     for name, text in {"top.txt": "top", "_x.txt": "hidden ride", "a/.y.txt": "dot", "a/b/empty.txt": "", "a/b/bad.txt": b"a \xff"}.items():
